@@ -1,0 +1,7 @@
+"""Plain SQL statements of what some jobs compute, used to cross-check them.
+
+Each statement runs over the tables registered as views under their names
+(in DuckDB, for instance) and returns the same columns as the job.
+"""
+
+QUERIES: dict[str, str] = {}
