@@ -198,12 +198,12 @@ def privilege_diff(spark: SparkSession, data_dir: str) -> DataFrame:
                             pe.where(F.col("logged_at") < F.lit(MIDPOINT)), oc)["privileges"]
     after = P.entitlements(me, pe, oc)["privileges"]
     keys = ["principal", "action", "object_name", "column_name"]
-    b = before.withColumn("in_before", F.lit(True))
-    a = after.withColumn("in_after", F.lit(True))
-    cond = [b[k].eqNullSafe(a[k]) for k in keys]
+    b = before.select(*[F.col(k).alias(f"b_{k}") for k in keys], F.lit(True).alias("in_before"))
+    a = after.select(*[F.col(k).alias(f"a_{k}") for k in keys], F.lit(True).alias("in_after"))
+    cond = [F.col(f"b_{k}").eqNullSafe(F.col(f"a_{k}")) for k in keys]
     j = b.join(a, cond, "full_outer")
     return (j.where(F.col("in_before").isNull() | F.col("in_after").isNull())
-            .select(*[F.coalesce(b[k], a[k]).alias(k) for k in keys],
+            .select(*[F.coalesce(F.col(f"b_{k}"), F.col(f"a_{k}")).alias(k) for k in keys],
                     F.when(F.col("in_before").isNull(), "GAINED").otherwise("LOST").alias("change")))
 
 
