@@ -1,7 +1,238 @@
 """Plain SQL statements of what some jobs compute, used to cross-check them.
 
 Each statement runs over the tables registered as views under their names
-(in DuckDB, for instance) and returns the same columns as the job.
+(DuckDB dialect) and returns the same columns as the job of the same name.
+Exact averages use integer division of the sum in units of 0.0001, which
+truncates toward zero like Spark's ``div``.
 """
 
-QUERIES: dict[str, str] = {}
+# Current employees: distinct valid rows, latest load per emp_id with ties to
+# the greatest values (NULL lowest).
+CURRENT_EMPLOYEES = """
+current_employees AS (
+  SELECT emp_id, full_name, salary, dept_id, title, security_level, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY loaded_at DESC NULLS LAST,
+      salary DESC NULLS LAST, full_name DESC NULLS LAST, dept_id DESC NULLS LAST,
+      title DESC NULLS LAST, security_level DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM employees) d
+    WHERE full_name IS NOT NULL AND salary IS NOT NULL AND length(full_name) <= 100
+      AND (title IS NULL OR length(title) <= 50)) r
+  WHERE rn = 1)
+"""
+
+
+def _avg(total: str, n: str) -> str:
+    return (f"CAST(CAST(CAST(({total}) * 10000 AS HUGEINT) // ({n}) AS DECIMAL(38,4)) * 0.0001"
+            f" AS DECIMAL(19,4))")
+
+
+LIVE_EDGES = """
+live_edges AS (
+  SELECT member, role_name, seq AS added_seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY member, role_name ORDER BY seq DESC) AS rn
+    FROM (SELECT DISTINCT * FROM member_events) d WHERE op IN ('ADD', 'DROP')) r
+  WHERE rn = 1 AND op = 'ADD')
+"""
+
+CLOSURE = """
+reach(principal, role_name, depth) AS (
+  SELECT member, role_name, 1 FROM live_edges
+  UNION
+  SELECT r.principal, e.role_name, r.depth + 1 FROM reach r JOIN live_edges e ON r.role_name = e.member
+  WHERE r.depth < 64),
+closure AS (
+  SELECT principal, role_name, CAST(min(depth) AS INTEGER) AS depth FROM reach
+  WHERE principal <> role_name GROUP BY principal, role_name)
+"""
+
+LIVE_PERMS = """
+perm_fold AS (
+  SELECT grantee, action, object_name, column_name, op AS state, seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY grantee, action, object_name, column_name
+      ORDER BY seq DESC, CASE op WHEN 'DENY' THEN 3 WHEN 'GRANT' THEN 2 ELSE 1 END DESC) AS rn
+    FROM (SELECT DISTINCT * FROM perm_events) d WHERE op IN ('GRANT', 'DENY', 'REVOKE')) r
+  WHERE rn = 1 AND op <> 'REVOKE'),
+drops AS (SELECT object_name, max(seq) AS drop_seq FROM perm_events WHERE op = 'DROP'
+          GROUP BY object_name),
+live_perms AS (
+  SELECT p.* FROM perm_fold p LEFT JOIN drops d USING (object_name)
+  WHERE d.drop_seq IS NULL OR p.seq > d.drop_seq)
+"""
+
+PRIVILEGES = """
+principals AS (
+  SELECT member AS principal FROM member_events UNION SELECT role_name FROM member_events
+  UNION SELECT grantee FROM perm_events WHERE grantee IS NOT NULL),
+holders AS (
+  SELECT principal, principal AS grantee FROM principals
+  UNION ALL SELECT principal, role_name FROM closure),
+cat AS (SELECT DISTINCT object_name, column_name FROM object_columns),
+held AS (
+  SELECT h.principal, p.action, p.object_name, p.column_name, p.state
+  FROM holders h JOIN live_perms p ON h.grantee = p.grantee),
+cand AS (
+  SELECT DISTINCT h.principal, h.action, c.object_name, c.column_name
+  FROM held h JOIN cat c ON h.object_name = c.object_name
+   AND (h.column_name IS NULL OR h.column_name = c.column_name)
+  WHERE h.state = 'GRANT'),
+privileges AS (
+  SELECT c.* FROM cand c WHERE NOT EXISTS (
+    SELECT 1 FROM held h WHERE h.state = 'DENY' AND h.principal = c.principal
+      AND h.action = c.action AND h.object_name = c.object_name
+      AND (h.column_name IS NULL OR h.column_name IS NOT DISTINCT FROM c.column_name)))
+"""
+
+QUERIES: dict[str, str] = {
+    "customer_balance_k_suppressed": f"""
+WITH g AS (
+  SELECT c_nationkey, c_mktsegment, sum(CAST(round(c_acctbal, 2) AS DECIMAL(19,4))) AS total,
+         count(c_acctbal) AS n
+  FROM customer GROUP BY c_nationkey, c_mktsegment)
+SELECT c_nationkey, c_mktsegment,
+       CASE WHEN n >= 3 THEN {_avg('total', 'n')} END AS avg_balance,
+       CASE WHEN n >= 3 THEN n END AS group_size
+FROM g""",
+    "ingest_employees": f"WITH {CURRENT_EMPLOYEES} SELECT * FROM current_employees",
+    "k_suppressed_salary_release": f"""
+WITH {CURRENT_EMPLOYEES}, g AS (
+  SELECT dept_id, sum(salary) AS total, count(*) AS n FROM current_employees GROUP BY dept_id)
+SELECT dept_id, CASE WHEN n >= 3 THEN {_avg('total', 'n')} END AS safe_avg_salary,
+       CASE WHEN n >= 3 THEN n END AS group_size FROM g""",
+    "department_salary_stats": f"""
+WITH {CURRENT_EMPLOYEES}, g AS (
+  SELECT dept_id, sum(salary) AS total, count(*) AS n FROM current_employees GROUP BY dept_id)
+SELECT dept_id, CAST(total AS DECIMAL(38,4)) AS total_salary, {_avg('total', 'n')} AS avg_salary,
+       n AS group_size FROM g""",
+    "secure_employee_view": f"""
+WITH {CURRENT_EMPLOYEES} SELECT emp_id, full_name, dept_id, title, loaded_at FROM current_employees""",
+    "top_n_employees": f"""
+WITH {CURRENT_EMPLOYEES} SELECT * FROM current_employees ORDER BY emp_id LIMIT 3""",
+    "check_employee_keys": """
+SELECT emp_id, count(*) AS row_count, count(DISTINCT (full_name, salary, dept_id, title,
+       security_level, loaded_at)) AS distinct_rows
+FROM employees GROUP BY emp_id HAVING count(*) > 1""",
+    "check_employee_columns": """
+SELECT 'full_name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE full_name IS NULL) AS violations FROM employees
+UNION ALL SELECT 'salary', 'not_null', count(*) FILTER (WHERE salary IS NULL) FROM employees
+UNION ALL SELECT 'full_name', 'max_length', count(*) FILTER (WHERE length(full_name) > 100) FROM employees
+UNION ALL SELECT 'title', 'max_length', count(*) FILTER (WHERE length(title) > 50) FROM employees""",
+    "check_lineitem_keys": """
+SELECT l_orderkey, l_linenumber, count(*) AS row_count FROM lineitem
+GROUP BY l_orderkey, l_linenumber HAVING count(*) > 1""",
+    "k_anonymity_profile": f"""
+WITH {CURRENT_EMPLOYEES}
+SELECT dept_id, title, CAST(floor(salary / 2500) AS BIGINT) AS band, count(*) AS class_size,
+       count(*) < 3 AS below_k
+FROM current_employees GROUP BY ALL""",
+    "tracker_audit": f"""
+WITH {CURRENT_EMPLOYEES}, g AS (
+  SELECT dept_id, title, count(*) AS n, sum(salary) AS s FROM current_employees GROUP BY dept_id, title),
+t AS (
+  SELECT count(*) AS big_n, count(*) FILTER (WHERE security_level = 0) AS t_n,
+         count(*) FILTER (WHERE security_level IS DISTINCT FROM 0) AS nt_n FROM current_employees),
+ct AS (
+  SELECT dept_id, title, count(*) FILTER (WHERE security_level = 0) AS ct_n FROM current_employees
+  GROUP BY dept_id, title)
+SELECT g.dept_id, g.title, g.n AS recovered_count, CAST(g.s AS DECIMAL(38,4)) AS recovered_sum,
+       (t.t_n + g.n - ct.ct_n BETWEEN 3 AND t.big_n - 3) AND (t.nt_n + ct.ct_n BETWEEN 3 AND t.big_n - 3)
+       AND (t.t_n BETWEEN 3 AND t.big_n - 3) AND (t.nt_n BETWEEN 3 AND t.big_n - 3) AS passes
+FROM g JOIN ct ON g.dept_id IS NOT DISTINCT FROM ct.dept_id AND g.title IS NOT DISTINCT FROM ct.title,
+     t
+WHERE g.n < 3""",
+    "mac_readable_employees": f"""
+WITH {CURRENT_EMPLOYEES}
+SELECT e.emp_id, e.full_name, e.dept_id, e.title, e.security_level
+FROM current_employees e JOIN logins l ON l.login = 'svc_reporting'
+WHERE e.security_level <= l.clearance""",
+    "cohort_aggregates": f"""
+WITH {CURRENT_EMPLOYEES}, m AS (
+  SELECT DISTINCT query_id, unnest(member_ids) AS emp_id FROM aggregate_queries),
+g AS (
+  SELECT query_id, dept_id, sum(salary) AS total, count(*) AS n
+  FROM m JOIN current_employees USING (emp_id) GROUP BY query_id, dept_id)
+SELECT query_id, dept_id, {_avg('total', 'n')} AS avg_salary, n AS group_size FROM g""",
+    "differencing_attack_audit": f"""
+WITH {CURRENT_EMPLOYEES}, m AS (
+  SELECT DISTINCT query_id, unnest(member_ids) AS emp_id FROM aggregate_queries),
+c AS (SELECT m.query_id, m.emp_id, e.salary FROM m JOIN current_employees e USING (emp_id)),
+s AS (SELECT query_id, count(*) AS n, sum(salary) AS total FROM c GROUP BY query_id),
+sz AS (SELECT query_id, n, {_avg('total', 'n')} AS avg FROM s),
+shared AS (
+  SELECT b.query_id AS big, sm.query_id AS small, count(*) AS k
+  FROM c b JOIN c sm ON b.emp_id = sm.emp_id GROUP BY b.query_id, sm.query_id),
+pairs AS (
+  SELECT sh.big, sh.small, bs.n AS n_big, bs.avg AS avg_big, ss.avg AS avg_small
+  FROM shared sh JOIN sz bs ON bs.query_id = sh.big JOIN sz ss ON ss.query_id = sh.small
+  WHERE ss.n = bs.n - 1 AND sh.k = ss.n AND ss.n > 0),
+tgt AS (
+  SELECT p.*, b.emp_id AS target_emp_id, b.salary AS target_salary
+  FROM pairs p JOIN c b ON b.query_id = p.big
+  WHERE NOT EXISTS (SELECT 1 FROM c x WHERE x.query_id = p.small AND x.emp_id = b.emp_id))
+SELECT big AS big_query_id, small AS small_query_id, target_emp_id, n_big,
+       CAST(avg_big * n_big - avg_small * (n_big - 1) AS DECIMAL(38,4)) AS recovered,
+       CAST(avg_big * n_big - avg_small * (n_big - 1) - target_salary AS DECIMAL(38,4)) AS error
+FROM tgt""",
+    "sensitive_bonus_view": f"""
+WITH {CURRENT_EMPLOYEES}
+SELECT e.emp_id, b.bonus FROM current_employees e JOIN titles t ON e.title = t.title_name
+JOIN bonus_map b ON b.dept_id = e.dept_id AND b.grade = t.grade""",
+    "derive_bonus_by_inference": f"""
+WITH {CURRENT_EMPLOYEES}
+SELECT e.emp_id, d.dept_name, e.title, t.grade, b.bonus AS derived_bonus
+FROM current_employees e JOIN departments d ON d.dept_id = e.dept_id
+JOIN titles t ON t.title_name = e.title
+JOIN departments d2 ON d2.dept_name = d.dept_name
+JOIN bonus_map b ON b.dept_id = d2.dept_id AND b.grade = t.grade""",
+    "fd_violations": """
+SELECT 'title->grade' AS dependency, title_name AS lhs, count(*) AS distinct_rhs
+FROM (SELECT DISTINCT title_name, grade FROM titles) GROUP BY title_name HAVING count(*) > 1
+UNION ALL
+SELECT 'dept_grade->bonus', CAST(dept_id AS VARCHAR) || '|' || grade, count(*)
+FROM (SELECT DISTINCT dept_id, grade, bonus FROM bonus_map) GROUP BY dept_id, grade HAVING count(*) > 1
+UNION ALL
+SELECT 'dept->dept_name', CAST(dept_id AS VARCHAR), count(*)
+FROM (SELECT DISTINCT dept_id, dept_name FROM departments) GROUP BY dept_id HAVING count(*) > 1""",
+    "unmapped_employees": f"""
+WITH {CURRENT_EMPLOYEES}
+SELECT emp_id, loaded_at FROM current_employees WHERE emp_id NOT IN (SELECT emp_id FROM id_map)""",
+    "resolve_principals": """
+SELECT a.request_id, a.login, l.user_name
+FROM (SELECT DISTINCT request_id, login FROM access_log) a LEFT JOIN logins l ON l.login = a.login""",
+    "unmapped_logins": """
+SELECT login, count(*) AS requests, min(requested_at) AS first_requested_at,
+       max(requested_at) AS last_requested_at
+FROM (SELECT DISTINCT request_id, login, requested_at FROM access_log)
+WHERE login NOT IN (SELECT login FROM logins) GROUP BY login""",
+    "top_requesters_daily": """
+WITH c AS (
+  SELECT CAST(requested_at AS DATE) AS day, login, count(*) AS requests
+  FROM (SELECT DISTINCT request_id, login, requested_at FROM access_log) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, login ASC) AS rank FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, login, requests FROM r WHERE rank <= 5""",
+    "current_memberships": f"WITH {LIVE_EDGES} SELECT * FROM live_edges",
+    "role_closure": f"WITH RECURSIVE {LIVE_EDGES}, {CLOSURE} SELECT * FROM closure",
+    "current_permissions": f"WITH {LIVE_PERMS} SELECT * FROM live_perms",
+    "entitlement_snapshot": f"""
+WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}, {LIVE_PERMS}, {PRIVILEGES}
+SELECT principal, action, object_name, column_name FROM privileges""",
+    "role_member_counts": f"""
+WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}, users AS (SELECT DISTINCT user_name FROM logins)
+SELECT c.role_name,
+  (SELECT count(DISTINCT e.member) FROM live_edges e JOIN users u ON u.user_name = e.member
+   WHERE e.role_name = c.role_name AND e.member <> e.role_name) AS direct_users,
+  count(DISTINCT c.principal) AS total_users
+FROM closure c JOIN users u ON u.user_name = c.principal GROUP BY c.role_name""",
+    "dormant_logins": f"""
+WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}
+SELECT l.login, l.user_name,
+  (SELECT count(DISTINCT role_name) FROM closure c WHERE c.principal = l.user_name) AS roles
+FROM logins l WHERE l.login NOT IN (SELECT login FROM access_log)""",
+    "role_cycles": f"""
+WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}
+SELECT member, CAST(min(len) AS INTEGER) AS cycle_length FROM (
+  SELECT member, 1 AS len FROM live_edges WHERE member = role_name
+  UNION ALL
+  SELECT e.member, c.depth + 1 FROM live_edges e JOIN closure c
+    ON c.principal = e.role_name AND c.role_name = e.member WHERE e.member <> e.role_name)
+GROUP BY member""",
+}
