@@ -243,3 +243,11 @@ def fd_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         part = viol.select(F.lit(name).alias("dependency"), lhs.alias("lhs"), "distinct_rhs")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def restrict_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the aggregate-query log, refusing too small, too large or near-repeat cohorts."""
+    from veilwork.operators.query_guard import restrict_queries as guard
+
+    return guard(table(spark, data_dir, "aggregate_queries"),
+                 employees_now(spark, data_dir).select("emp_id"), K)
