@@ -91,32 +91,44 @@ def _last_updates_per_column(updates: DataFrame) -> DataFrame:
     return updates.groupBy("emp_id").agg(*aggs)
 
 
-def apply_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Fold a change feed into the current employees, in event-time order.
+def change_summary(updates: DataFrame) -> DataFrame:
+    """Per emp_id, the aggregates that decide the fold of its changes.
+
+    ``life`` is the last INSERT or DELETE (by changed_at, then update_id) with
+    its values; ``set_<col>`` the last UPDATE naming each column and
+    ``last_update`` the last UPDATE overall.  Every aggregate is a ``max``, so
+    a change delivered twice has no further effect, partial aggregation applies
+    and the same aggregates can be kept as streaming state.
+    """
+    ins_del = F.col("op").isin("INSERT", "DELETE")
+    is_upd = F.col("op") == "UPDATE"
+    aggs = [F.max(F.when(ins_del, F.struct(
+        F.col("changed_at").alias("t"), F.col("update_id").alias("u"), F.col("op").alias("op"),
+        *[F.col(c).alias(c) for c in VALUE_COLUMNS]))).alias("life")]
+    for c in VALUE_COLUMNS:
+        named = is_upd & F.coalesce(F.array_contains("changed_columns", F.lit(c)), F.lit(False))
+        aggs.append(F.max(F.when(named, F.struct(
+            F.col("changed_at").alias("t"), F.col("update_id").alias("u"),
+            F.col(c).alias("v")))).alias(f"set_{c}"))
+    aggs.append(F.max(F.when(is_upd, _order_key())).alias("last_update"))
+    return updates.groupBy("emp_id").agg(*aggs)
 
-    Per emp_id, changes take effect in ``changed_at`` order, ties by
-    ``update_id``, whatever their arrival order.  The last INSERT or DELETE
-    decides whether the row exists (INSERT sets all five value columns); UPDATEs
-    after it (or after the start when there is none) set exactly the columns
-    they name, NULL included, and only on an existing row.  A changed row's
-    ``loaded_at`` is the ``changed_at`` of its last applied change.  Returns all
-    resulting rows, valid or not; see ``split_valid``.
+
+def _after(change: str, life: str = "life") -> F.Column:
+    """True when the change struct is later than the life event (or there is none)."""
+    key = F.struct(F.col(f"{change}.t").alias("t"), F.col(f"{change}.u").alias("u"))
+    life_key = F.struct(F.col(f"{life}.t").alias("t"), F.col(f"{life}.u").alias("u"))
+    return F.col(change).isNotNull() & (F.col(life).isNull() | (key > life_key))
+
+
+def fold_changes(current: DataFrame, summary: DataFrame, keep_deleted: bool = False) -> DataFrame:
+    """Apply per-emp change summaries to current rows (see ``apply_changes``).
+
+    With ``keep_deleted``, emp_ids whose row ends absent are kept with an
+    ``exists`` flag of False (for upsert logs); otherwise they are dropped.
     """
-    ch = distinct_changes(updates)
-    life = (ch.filter(F.col("op").isin("INSERT", "DELETE"))
-            .groupBy("emp_id")
-            .agg(F.max(F.struct(
-                F.col("changed_at").alias("t"), F.col("update_id").alias("u"),
-                F.col("op").alias("op"), *[F.col(c).alias(c) for c in VALUE_COLUMNS])).alias("life")))
-    ups = (ch.filter(F.col("op") == "UPDATE")
-           .select("emp_id", "update_id", "changed_at", "changed_columns", *VALUE_COLUMNS)
-           .join(life, "emp_id", "left")
-           .filter(F.col("life").isNull()
-                   | (_order_key() > F.struct(F.col("life.t").alias("t"), F.col("life.u").alias("u"))))
-           .drop("life"))
-    last = _last_updates_per_column(ups)
     cur = current.select(*EMPLOYEE_COLUMNS).withColumn("__base", F.lit(True))
-    j = cur.join(life, "emp_id", "full_outer").join(last, "emp_id", "left")
+    j = cur.join(summary, "emp_id", "full_outer")
     life_op = F.col("life.op")
     exists = (F.when(life_op == "DELETE", F.lit(False))
               .when(life_op == "INSERT", F.lit(True))
@@ -124,13 +136,28 @@ def apply_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
     cols = []
     for c in VALUE_COLUMNS:
         base = F.when(life_op == "INSERT", F.col(f"life.{c}")).otherwise(F.col(c))
-        cols.append(F.when(F.col(f"set_{c}").isNotNull(), F.col(f"set_{c}.v"))
-                    .otherwise(base).alias(c))
-    applied_update_t = F.col("last_update.t")
+        cols.append(F.when(_after(f"set_{c}"), F.col(f"set_{c}.v")).otherwise(base).alias(c))
+    upd_t = F.when(_after("last_update"), F.col("last_update.t"))
     life_t = F.when(life_op == "INSERT", F.col("life.t"))
-    loaded = F.coalesce(F.greatest(applied_update_t, life_t), F.col("loaded_at"))
-    return (j.filter(exists)
-            .select("emp_id", *cols, loaded.alias("loaded_at")))
+    loaded = F.coalesce(F.greatest(upd_t, life_t), F.col("loaded_at"))
+    out = j.select("emp_id", *cols, loaded.alias("loaded_at"), exists.alias("exists"))
+    return out if keep_deleted else out.where(F.col("exists")).drop("exists")
+
+
+def apply_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Fold a change feed into the current employees, in event-time order.
+
+    Per emp_id, changes take effect in ``changed_at`` order, ties by
+    ``update_id``, whatever their arrival order.  The last INSERT or DELETE
+    decides whether the row exists (INSERT sets all five value columns); an
+    UPDATE after it (or after the start when there is none) sets exactly the
+    columns it names, NULL included, and only on an existing row.  Since the
+    last UPDATE naming a column is the only one that can matter, one
+    aggregation per emp_id decides everything.  A changed row's ``loaded_at``
+    is the ``changed_at`` of its last applied change.  Returns all resulting
+    rows, valid or not; see ``split_valid``.
+    """
+    return fold_changes(current, change_summary(distinct_changes(updates)))
 
 
 def split_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
