@@ -188,3 +188,31 @@ def entitlements(member_events: DataFrame, perm_events: DataFrame, object_column
     privs = privileges(principals(me, pv), closure, perms, object_columns)
     return {"memberships": edges, "closure": closure, "permissions": perms,
             "privileges": privs}
+
+
+def mine_roles(entries: DataFrame, users: DataFrame) -> DataFrame:
+    """Candidate roles that reproduce users' direct grants exactly (exact-set role mining).
+
+    Users whose live GRANT entries form the same set share one candidate role,
+    so assigning each user its role reproduces every direct grant and the
+    number of roles is the number of distinct grant sets.  Returns one row per
+    (candidate_role, action, object_name, column_name) with ``members``, the
+    number of users the role replaces grants for.  The role name is a hash of
+    its grant set, stable across runs.
+    """
+    u = users.select(F.col("user_name").alias("grantee")).distinct()
+    direct = (entries.where(F.col("state") == "GRANT").join(u, "grantee", "left_semi")
+              .select("grantee", "action", "object_name", "column_name").distinct())
+    item = F.concat_ws("\u0001", "action", "object_name", F.coalesce("column_name", F.lit("\u0000")))
+    sets = (direct.groupBy("grantee").agg(F.array_sort(F.collect_set(item)).alias("items"))
+            .withColumn("candidate_role",
+                        F.concat(F.lit("mined_"), F.substring(F.sha2(F.concat_ws("\u0002", "items"), 256),
+                                                              1, 16))))
+    members = sets.groupBy("candidate_role").agg(F.count(F.lit(1)).alias("members"))
+    one_per_role = sets.dropDuplicates(["candidate_role"]).select("candidate_role", "items")
+    parts = F.split(F.col("it"), "\u0001")
+    return (one_per_role.select("candidate_role", F.explode("items").alias("it"))
+            .select("candidate_role", parts.getItem(0).alias("action"),
+                    parts.getItem(1).alias("object_name"),
+                    F.when(parts.getItem(2) != "\u0000", parts.getItem(2)).alias("column_name"))
+            .join(members, "candidate_role"))

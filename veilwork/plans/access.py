@@ -407,3 +407,9 @@ def write_employees_as(spark: SparkSession, data_dir: str) -> DataFrame:
      .write.mode("append").parquet(out + "/employees"))
     write_table(stored.where(F.col("outcome") == "REFUSED"), out + "/refused")
     return stored.select("update_id", "emp_id", "author", "outcome")
+
+
+def role_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate roles, one per distinct set of users' direct grants after all events."""
+    perms = P.current_permissions(table(spark, data_dir, "perm_events").distinct())
+    return P.mine_roles(perms, table(spark, data_dir, "logins"))
