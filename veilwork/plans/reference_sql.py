@@ -236,3 +236,147 @@ SELECT member, CAST(min(len) AS INTEGER) AS cycle_length FROM (
     ON c.principal = e.role_name AND c.role_name = e.member WHERE e.member <> e.role_name)
 GROUP BY member""",
 }
+
+LINEAGE = """
+lin_edges AS (
+  SELECT DISTINCT object_name AS v, column_name AS c, source_object AS so, source_column AS sc
+  FROM object_columns WHERE object_kind = 'VIEW' AND source_object IS NOT NULL),
+kinds AS (SELECT DISTINCT object_name AS o, column_name AS c, object_kind AS kind
+          FROM object_columns WHERE column_name IS NOT NULL),
+walk(view_name, view_column, node_obj, node_col, levels) AS (
+  SELECT v, c, so, sc, 1 FROM lin_edges
+  UNION
+  SELECT w.view_name, w.view_column, e.so, e.sc, w.levels + 1
+  FROM walk w JOIN kinds k ON k.o = w.node_obj AND k.c = w.node_col AND k.kind = 'VIEW'
+  JOIN lin_edges e ON e.v = w.node_obj AND e.c = w.node_col
+  WHERE w.levels < 64),
+lineage AS (
+  SELECT view_name, view_column, node_obj AS base_object, node_col AS base_column,
+         CASE WHEN k.kind = 'TABLE' THEN 'TABLE' END AS base_kind, CAST(min(levels) AS INTEGER) AS levels
+  FROM walk LEFT JOIN kinds k ON k.o = node_obj AND k.c = node_col
+  WHERE k.kind IS NULL OR k.kind <> 'VIEW'
+  GROUP BY view_name, view_column, node_obj, node_col, k.kind)
+"""
+
+SELECT_SETS = """
+sel AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS rn FROM access_log
+        WHERE action = 'SELECT') WHERE rn = 1),
+sets AS (
+  SELECT a.request_id, lower(c.column_name) AS attr FROM sel a
+  JOIN object_columns c ON c.object_name = a.object_name AND c.column_name IS NOT NULL
+  WHERE a.columns IS NULL OR len(a.columns) = 0
+  UNION
+  SELECT request_id, lower(col) FROM (SELECT request_id, unnest(columns) AS col FROM sel
+                                      WHERE len(columns) > 0) WHERE col IS NOT NULL),
+flags AS (
+  SELECT request_id, bool_or(attr = 'emp_id') AS e, bool_or(attr = 'title') AS t,
+         bool_or(attr = 'dept_name') AS d, bool_or(attr = 'grade') AS g, bool_or(attr = 'bonus') AS b
+  FROM sets GROUP BY request_id),
+rounds AS (
+  SELECT request_id, b, rd, rg,
+         CASE WHEN b THEN 0 WHEN rd IS NOT NULL AND rg IS NOT NULL THEN greatest(rd, rg) + 1 END AS rb
+  FROM (SELECT request_id, b, CASE WHEN d THEN 0 WHEN e THEN 1 END AS rd,
+               CASE WHEN g THEN 0 WHEN t THEN 1 END AS rg FROM flags))
+"""
+
+QUERIES.update({
+    "linkage_attack_audit": """
+WITH d AS (SELECT DISTINCT * FROM employees),
+once AS (SELECT emp_id FROM d GROUP BY emp_id HAVING count(*) = 1)
+SELECT d.emp_id, d.full_name, d.salary FROM d JOIN once USING (emp_id)""",
+    "id_map_integrity": """
+WITH ids AS (SELECT emp_id, name_public_id AS value FROM id_map
+             UNION ALL SELECT emp_id, salary_public_id FROM id_map),
+reused AS (SELECT value FROM ids GROUP BY value HAVING count(*) > 1)
+SELECT DISTINCT * FROM (
+  SELECT 'duplicate_emp_id' AS problem, emp_id, CAST(NULL AS VARCHAR) AS value FROM id_map
+  GROUP BY emp_id HAVING count(*) > 1
+  UNION ALL SELECT 'reused_id', emp_id, value FROM ids WHERE value IN (SELECT value FROM reused)
+  UNION ALL SELECT 'malformed_id', emp_id, value FROM ids WHERE NOT coalesce(regexp_full_match(
+    value, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'), false)
+  UNION ALL SELECT 'orphan', emp_id, NULL FROM id_map WHERE emp_id NOT IN (SELECT emp_id FROM employees))""",
+    "verify_unlinkable": f"""
+WITH {CURRENT_EMPLOYEES},
+n AS (SELECT m.name_public_id AS id FROM current_employees e JOIN id_map m USING (emp_id)),
+s AS (SELECT m.salary_public_id AS id FROM current_employees e JOIN id_map m USING (emp_id))
+SELECT (SELECT count(*) FROM n) AS names_rows, (SELECT count(*) FROM s) AS salaries_rows,
+       (SELECT count(*) FROM (SELECT id FROM n INTERSECT SELECT id FROM s)) AS matching_ids""",
+    "anonymize_employees": f"""
+WITH {CURRENT_EMPLOYEES},
+g AS (SELECT title_name, min(grade) AS grade FROM titles GROUP BY title_name),
+r AS (SELECT e.dept_id, g.grade, CAST(floor(e.salary / 10000) * 10000 AS BIGINT) AS band_low,
+             e.security_level FROM current_employees e LEFT JOIN g ON g.title_name = e.title),
+c AS (SELECT dept_id, grade, band_low FROM r GROUP BY ALL HAVING count(*) >= 3)
+SELECT r.* FROM r JOIN c ON r.dept_id IS NOT DISTINCT FROM c.dept_id
+  AND r.grade IS NOT DISTINCT FROM c.grade AND r.band_low IS NOT DISTINCT FROM c.band_low""",
+    "events_hourly_k_suppressed": """
+WITH g AS (
+  SELECT date_trunc('hour', ts) AS hour, event_type, avg(value) AS a,
+         count(DISTINCT CASE WHEN value IS NOT NULL THEN user_id END) AS n
+  FROM events GROUP BY ALL)
+SELECT hour, event_type, CASE WHEN n >= 3 THEN a END AS safe_avg_value,
+       CASE WHEN n >= 3 THEN n END AS group_size FROM g""",
+    "append_employee_inserts": """
+SELECT * FROM employees
+UNION ALL
+SELECT emp_id, full_name, salary, dept_id, title, security_level, changed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY update_id) AS rn FROM employee_updates WHERE op = 'INSERT')
+WHERE rn = 1""",
+    "delete_employee_rows": """
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY update_id) AS rn
+           FROM employee_updates) WHERE rn = 1),
+l AS (SELECT emp_id, op FROM (SELECT *, row_number() OVER (PARTITION BY emp_id
+        ORDER BY changed_at DESC, update_id DESC) AS k FROM c WHERE op IN ('INSERT', 'DELETE')) WHERE k = 1)
+SELECT * FROM employees WHERE emp_id NOT IN (SELECT emp_id FROM l WHERE op = 'DELETE')""",
+    "dedupe_access_log": """
+SELECT request_id, login, action, object_name, columns, query_text, client_app, requested_at, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, query_text) AS rn
+      FROM access_log) WHERE rn = 1""",
+    "validate_policy_events": """
+WITH p AS (SELECT DISTINCT * FROM perm_events),
+pr AS (
+  SELECT 'perm_events' AS source_table, seq, grantee AS subject, object_name AS target, action,
+         column_name,
+    CASE WHEN op NOT IN ('GRANT', 'DENY', 'REVOKE', 'DROP') THEN 'bad_op'
+         WHEN op <> 'DROP' AND (grantee IS NULL OR action IS NULL
+              OR action NOT IN ('SELECT', 'INSERT', 'UPDATE', 'DELETE', 'CREATE VIEW')) THEN 'bad_grant'
+         WHEN NOT EXISTS (SELECT 1 FROM object_columns o WHERE o.object_name = p.object_name) THEN 'unknown_object'
+         WHEN column_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM object_columns o
+              WHERE o.object_name = p.object_name AND o.column_name = p.column_name) THEN 'unknown_column'
+    END AS reason FROM p),
+mr AS (
+  SELECT 'member_events' AS source_table, seq, member AS subject, role_name AS target,
+    CAST(NULL AS VARCHAR) AS action, CAST(NULL AS VARCHAR) AS column_name,
+    CASE WHEN op NOT IN ('ADD', 'DROP') THEN 'bad_op' WHEN member = role_name THEN 'self_edge' END AS reason
+  FROM (SELECT DISTINCT * FROM member_events))
+SELECT * FROM pr WHERE reason IS NOT NULL
+UNION ALL SELECT * FROM mr WHERE reason IS NOT NULL""",
+    "view_lineage_closure": f"WITH RECURSIVE {LINEAGE} SELECT * FROM lineage",
+    "view_exposure_report": f"""
+WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}, {LIVE_PERMS}, {PRIVILEGES}, {LINEAGE},
+sel_p AS (SELECT principal, object_name, column_name FROM privileges WHERE action = 'SELECT')
+SELECT DISTINCT s.principal, l.view_name, l.base_object AS source_object, l.base_column AS source_column
+FROM sel_p s JOIN lineage l ON l.view_name = s.object_name AND l.view_column = s.column_name
+WHERE l.base_kind = 'TABLE' AND NOT EXISTS (
+  SELECT 1 FROM sel_p d WHERE d.principal = s.principal AND d.object_name = l.base_object
+    AND d.column_name = l.base_column)""",
+    "salary_readers": f"""
+WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}, {LIVE_PERMS}, {PRIVILEGES}, {LINEAGE},
+targets AS (SELECT 'employees' AS o, 'salary' AS c
+            UNION SELECT view_name, view_column FROM lineage
+            WHERE base_object = 'employees' AND base_column = 'salary')
+SELECT DISTINCT p.principal AS user_name, p.object_name, p.column_name, p.object_name = 'employees' AS direct
+FROM privileges p JOIN targets t ON t.o = p.object_name AND t.c = p.column_name
+WHERE p.action = 'SELECT' AND p.principal IN (SELECT user_name FROM logins)""",
+    "fd_inference_audit": f"""
+WITH {SELECT_SETS}
+SELECT q.request_id, CASE WHEN r.rb IS NOT NULL THEN 'REJECT' ELSE 'ALLOW' END AS decision,
+       CAST(greatest(coalesce(r.rd, 0), coalesce(r.rg, 0), coalesce(r.rb, 0)) AS INTEGER) AS rounds
+FROM (SELECT request_id FROM sel) q LEFT JOIN rounds r USING (request_id)""",
+    "fd_closure": f"""
+WITH {SELECT_SETS}
+SELECT request_id, attr, 0 AS round FROM sets
+UNION ALL SELECT request_id, 'dept_name', 1 FROM rounds WHERE rd = 1
+UNION ALL SELECT request_id, 'grade', 1 FROM rounds WHERE rg = 1
+UNION ALL SELECT request_id, 'bonus', rb FROM rounds WHERE rb > 0""",
+})
