@@ -203,16 +203,13 @@ def mine_roles(entries: DataFrame, users: DataFrame) -> DataFrame:
     u = users.select(F.col("user_name").alias("grantee")).distinct()
     direct = (entries.where(F.col("state") == "GRANT").join(u, "grantee", "left_semi")
               .select("grantee", "action", "object_name", "column_name").distinct())
-    item = F.concat_ws("\u0001", "action", "object_name", F.coalesce("column_name", F.lit("\u0000")))
-    sets = (direct.groupBy("grantee").agg(F.array_sort(F.collect_set(item)).alias("items"))
+    sets = (direct.groupBy("grantee")
+            .agg(F.array_sort(F.collect_set(F.struct("action", "object_name", "column_name")))
+                 .alias("items"))
             .withColumn("candidate_role",
-                        F.concat(F.lit("mined_"), F.substring(F.sha2(F.concat_ws("\u0002", "items"), 256),
-                                                              1, 16))))
+                        F.concat(F.lit("mined_"), F.substring(F.sha2(F.to_json("items"), 256), 1, 16))))
     members = sets.groupBy("candidate_role").agg(F.count(F.lit(1)).alias("members"))
     one_per_role = sets.dropDuplicates(["candidate_role"]).select("candidate_role", "items")
-    parts = F.split(F.col("it"), "\u0001")
     return (one_per_role.select("candidate_role", F.explode("items").alias("it"))
-            .select("candidate_role", parts.getItem(0).alias("action"),
-                    parts.getItem(1).alias("object_name"),
-                    F.when(parts.getItem(2) != "\u0000", parts.getItem(2)).alias("column_name"))
+            .select("candidate_role", "it.action", "it.object_name", "it.column_name")
             .join(members, "candidate_role"))

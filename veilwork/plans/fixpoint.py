@@ -9,30 +9,46 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from veilwork.sources.tables import ensure_checkpoint_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` (eager), cutting its lineage."""
+    """Reliable checkpoint of ``df`` (eager), cutting its lineage.
+
+    The rows are persisted first so that writing the checkpoint reads them
+    back instead of recomputing the plan; the cache is released once the
+    checkpoint files exist.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return out
 
 
 def iterate(seed: DataFrame, step: Callable[[DataFrame, DataFrame, int], DataFrame],
             max_rounds: int = 10_000) -> DataFrame:
     """Semi-naive fixpoint: ``step(all_so_far, frontier, round)`` returns new rows only.
 
-    Stops when a round adds nothing.  ``max_rounds`` guards against a step that
-    never converges; reaching it raises instead of returning a partial result.
+    Stops when a round adds nothing.  Each round's rows are cached and counted
+    (one job), then checkpointed from the cache only when non-empty.
+    ``max_rounds`` guards against a step that never converges; reaching it
+    raises instead of returning a partial result.
     """
     total = materialize(seed)
     frontier = total
     for r in range(1, max_rounds + 1):
-        new = materialize(step(total, frontier, r))
-        if new.isEmpty():
+        ensure_checkpoint_dir(seed.sparkSession)
+        cached = step(total, frontier, r).persist(StorageLevel.MEMORY_AND_DISK)
+        if cached.count() == 0:
+            cached.unpersist(blocking=False)
             return total
-        total = materialize(total.unionByName(new))
+        new = cached.checkpoint(eager=True)
+        cached.unpersist(blocking=False)
+        # A union of checkpointed pieces: the plan stays one scan per round.
+        total = total.unionByName(new)
         frontier = new
     raise RuntimeError(f"fixpoint did not converge in {max_rounds} rounds")
