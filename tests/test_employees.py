@@ -76,3 +76,24 @@ def test_current_employees_ignore_bad_rows(spark):
     df = spark.createDataFrame(rows, SCHEMAS["employees"])
     got = {r.emp_id: r.salary for r in E.current_employees(df).collect()}
     assert got == {1: Decimal("10.0000"), 3: Decimal("8.0000")}
+
+
+def test_update_stored_rows_matches_replay(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    stored = {tuple(r.values()) for r in pq.read_table(f"{d}/employees.parquet").to_pylist()}
+    cols = ["emp_id", *VALS, "loaded_at"]
+    rows = [dict(zip(cols, r)) for r in stored]
+    by_emp = {}
+    for r in rows:
+        by_emp.setdefault(r["emp_id"], []).append(r)
+    for c in changes(d):
+        if c["op"] != "UPDATE" or c["emp_id"] not in by_emp:
+            continue
+        for r in by_emp[c["emp_id"]]:
+            for v in c["changed_columns"] or []:
+                if v in VALS:
+                    r[v] = c[v]
+            r["loaded_at"] = c["changed_at"]
+    want = sorted((tuple(r[c] for c in cols) for r in rows), key=repr)
+    got = E.update_stored_rows(read_table(spark, d, "employees"), read_table(spark, d, "employee_updates"))
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == want
