@@ -66,3 +66,18 @@ def secure_view(df: DataFrame, sensitive: Sequence[str], name: str | None = None
         out.createOrReplaceTempView(name)
         return df.sparkSession.table(name)
     return out
+
+
+def mac_filter(df: DataFrame, label: str, clearances: DataFrame, principal: str,
+               principal_col: str = "login", clearance_col: str = "clearance") -> DataFrame:
+    """Mandatory access control, no read up (Bell and LaPadula).
+
+    Keeps the rows whose ``label`` is at or below the clearance of one
+    principal; a NULL label, a NULL clearance or an unknown principal keeps
+    nothing.  The principal's clearance is one row (keys are unique), so it is
+    broadcast.
+    """
+    c = (clearances.where(F.col(principal_col) == principal)
+         .select(F.col(clearance_col).alias("__clearance")).where(F.col("__clearance").isNotNull()))
+    return (df.join(F.broadcast(c), F.col(label) <= F.col("__clearance"))
+            .drop("__clearance"))

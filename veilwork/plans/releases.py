@@ -56,8 +56,9 @@ def ingest_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secure_employee_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current employees without salary and security level, published as a view."""
-    pub = employees_now(spark, data_dir).drop(*E.SENSITIVE_COLUMNS)
-    return TB.define_view(pub, "secure_employees")
+    from veilwork.operators.access import secure_view
+
+    return secure_view(employees_now(spark, data_dir), E.SENSITIVE_COLUMNS, "secure_employees")
 
 
 def top_n_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,14 +175,11 @@ def events_hourly_k_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mac_readable_employees(spark: SparkSession, data_dir: str,
                            login: str = "svc_reporting") -> DataFrame:
-    """Current employees at or below one login's clearance (no-read-up, Bell-LaPadula).
+    """Current employees at or below one login's clearance (no read up)."""
+    from veilwork.operators.access import mac_filter
 
-    The clearance is a single value looked up by key, joined as a one-row side.
-    """
-    clearance = (table(spark, data_dir, "logins").where(F.col("login") == login)
-                 .select("clearance").where(F.col("clearance").isNotNull()))
     emp = employees_now(spark, data_dir)
-    return (emp.join(F.broadcast(clearance), F.col("security_level") <= F.col("clearance"))
+    return (mac_filter(emp, "security_level", table(spark, data_dir, "logins"), login)
             .select("emp_id", "full_name", "dept_id", "title", "security_level"))
 
 
