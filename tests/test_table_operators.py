@@ -69,3 +69,26 @@ def test_k_suppression_keeps_rows_and_shows_exactly_k(spark):
     df = spark.createDataFrame(rows, "g string, v decimal(19,4)")
     got = {r.g: (r.safe_avg, r.group_size) for r in k_suppressed_aggregate(df, ["g"], "v", 3).collect()}
     assert got == {"a": (Decimal("2.3333"), 3), "b": (None, None), None: (None, None)}
+
+
+def test_guarded_read_and_write(spark):
+    import pytest
+
+    from veilwork.operators.access import read_as, write_as
+
+    privs = spark.createDataFrame(
+        [("u", "SELECT", "t", "a"), ("u", "INSERT", "t", "a"), ("u", "INSERT", "t", "b"),
+         ("v", "INSERT", "t", "a")], "principal string, action string, object_name string, column_name string")
+    cat = spark.createDataFrame([("t", "TABLE", "o", "a", None, None), ("t", "TABLE", "o", "b", None, None)],
+                                "object_name string, object_kind string, owner string, column_name string, "
+                                "source_object string, source_column string")
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert read_as(df, "t", "u", privs).columns == ["a"]
+    with pytest.raises(PermissionError):
+        read_as(df, "t", "u", privs, ["a", "b"])
+    with pytest.raises(PermissionError):
+        read_as(df, "t", "v", privs)
+    rows = spark.createDataFrame([("u", 1), ("v", 2), ("w", 3)], "principal string, x int")
+    ok, refused = write_as(rows, "t", privs, cat)
+    assert [r.x for r in ok.collect()] == [1]
+    assert sorted(r.x for r in refused.collect()) == [2, 3]

@@ -45,16 +45,22 @@ def read_as(df: DataFrame, object_name: str, principal: str, privs: DataFrame,
     return df.select(*keep)
 
 
-def write_as(incoming: DataFrame, object_name: str, privs: DataFrame,
+def write_as(incoming: DataFrame, object_name: str, privs: DataFrame, object_columns: DataFrame,
              principal_col: str = "principal") -> tuple[DataFrame, DataFrame]:
-    """Split rows into (accepted, refused) by whether their principal holds INSERT.
+    """Split rows into (accepted, refused) by whether their principal may INSERT them.
 
-    A principal must hold INSERT on every catalog column of the object that it
-    holds any privilege row for; callers pass privileges already restricted to
-    the object's full column set.
+    A principal may insert into ``object_name`` when it holds INSERT on every
+    catalog column of the object (INSERT does not imply SELECT, nor the
+    reverse).  Rows with an unknown principal are refused.
     """
+    cols = (object_columns.where(F.col("object_name") == object_name)
+            .select("column_name").distinct())
+    n_cols = cols.count()
     holders = (privs.where((F.col("action") == "INSERT") & (F.col("object_name") == object_name))
-               .select(F.col("principal").alias(principal_col)).distinct())
+               .join(cols, "column_name", "left_semi")
+               .groupBy("principal").agg(F.count_distinct("column_name").alias("__n"))
+               .where(F.col("__n") == n_cols)
+               .select(F.col("principal").alias(principal_col)))
     return (incoming.join(holders, principal_col, "left_semi"),
             incoming.join(holders, principal_col, "left_anti"))
 

@@ -82,8 +82,49 @@ privileges AS (
       AND (h.column_name IS NULL OR h.column_name IS NOT DISTINCT FROM c.column_name)))
 """
 
-QUERIES: dict[str, str] = {
-    "customer_balance_k_suppressed": f"""
+LINEAGE = """
+lin_edges AS (
+  SELECT DISTINCT object_name AS v, column_name AS c, source_object AS so, source_column AS sc
+  FROM object_columns WHERE object_kind = 'VIEW' AND source_object IS NOT NULL),
+kinds AS (SELECT DISTINCT object_name AS o, column_name AS c, object_kind AS kind
+          FROM object_columns WHERE column_name IS NOT NULL),
+walk(view_name, view_column, node_obj, node_col, levels) AS (
+  SELECT v, c, so, sc, 1 FROM lin_edges
+  UNION
+  SELECT w.view_name, w.view_column, e.so, e.sc, w.levels + 1
+  FROM walk w JOIN kinds k ON k.o = w.node_obj AND k.c = w.node_col AND k.kind = 'VIEW'
+  JOIN lin_edges e ON e.v = w.node_obj AND e.c = w.node_col
+  WHERE w.levels < 64),
+lineage AS (
+  SELECT view_name, view_column, node_obj AS base_object, node_col AS base_column,
+         CASE WHEN k.kind = 'TABLE' THEN 'TABLE' END AS base_kind, CAST(min(levels) AS INTEGER) AS levels
+  FROM walk LEFT JOIN kinds k ON k.o = node_obj AND k.c = node_col
+  WHERE k.kind IS NULL OR k.kind <> 'VIEW'
+  GROUP BY view_name, view_column, node_obj, node_col, k.kind)
+"""
+
+SELECT_SETS = """
+sel AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS rn FROM access_log
+        WHERE action = 'SELECT') WHERE rn = 1),
+sets AS (
+  SELECT a.request_id, lower(c.column_name) AS attr FROM sel a
+  JOIN object_columns c ON c.object_name = a.object_name AND c.column_name IS NOT NULL
+  WHERE a.columns IS NULL OR len(a.columns) = 0
+  UNION
+  SELECT request_id, lower(col) FROM (SELECT request_id, unnest(columns) AS col FROM sel
+                                      WHERE len(columns) > 0) WHERE col IS NOT NULL),
+flags AS (
+  SELECT request_id, bool_or(attr = 'emp_id') AS e, bool_or(attr = 'title') AS t,
+         bool_or(attr = 'dept_name') AS d, bool_or(attr = 'grade') AS g, bool_or(attr = 'bonus') AS b
+  FROM sets GROUP BY request_id),
+rounds AS (
+  SELECT request_id, b, rd, rg,
+         CASE WHEN b THEN 0 WHEN rd IS NOT NULL AND rg IS NOT NULL THEN greatest(rd, rg) + 1 END AS rb
+  FROM (SELECT request_id, b, CASE WHEN d THEN 0 WHEN e THEN 1 END AS rd,
+               CASE WHEN g THEN 0 WHEN t THEN 1 END AS rg FROM flags))
+"""
+
+CUSTOMER_BALANCE_K_SUPPRESSED_SQL = f"""
 WITH g AS (
   SELECT c_nationkey, c_mktsegment, sum(CAST(round(c_acctbal, 2) AS DECIMAL(19,4))) AS total,
          count(c_acctbal) AS n
@@ -91,40 +132,50 @@ WITH g AS (
 SELECT c_nationkey, c_mktsegment,
        CASE WHEN n >= 3 THEN {_avg('total', 'n')} END AS avg_balance,
        CASE WHEN n >= 3 THEN n END AS group_size
-FROM g""",
-    "ingest_employees": f"WITH {CURRENT_EMPLOYEES} SELECT * FROM current_employees",
-    "k_suppressed_salary_release": f"""
+FROM g"""
+
+INGEST_EMPLOYEES_SQL = f"WITH {CURRENT_EMPLOYEES} SELECT * FROM current_employees"
+
+K_SUPPRESSED_SALARY_RELEASE_SQL = f"""
 WITH {CURRENT_EMPLOYEES}, g AS (
   SELECT dept_id, sum(salary) AS total, count(*) AS n FROM current_employees GROUP BY dept_id)
 SELECT dept_id, CASE WHEN n >= 3 THEN {_avg('total', 'n')} END AS safe_avg_salary,
-       CASE WHEN n >= 3 THEN n END AS group_size FROM g""",
-    "department_salary_stats": f"""
+       CASE WHEN n >= 3 THEN n END AS group_size FROM g"""
+
+DEPARTMENT_SALARY_STATS_SQL = f"""
 WITH {CURRENT_EMPLOYEES}, g AS (
   SELECT dept_id, sum(salary) AS total, count(*) AS n FROM current_employees GROUP BY dept_id)
 SELECT dept_id, CAST(total AS DECIMAL(38,4)) AS total_salary, {_avg('total', 'n')} AS avg_salary,
-       n AS group_size FROM g""",
-    "secure_employee_view": f"""
-WITH {CURRENT_EMPLOYEES} SELECT emp_id, full_name, dept_id, title, loaded_at FROM current_employees""",
-    "top_n_employees": f"""
-WITH {CURRENT_EMPLOYEES} SELECT * FROM current_employees ORDER BY emp_id LIMIT 3""",
-    "check_employee_keys": """
+       n AS group_size FROM g"""
+
+SECURE_EMPLOYEE_VIEW_SQL = f"""
+WITH {CURRENT_EMPLOYEES} SELECT emp_id, full_name, dept_id, title, loaded_at FROM current_employees"""
+
+TOP_N_EMPLOYEES_SQL = f"""
+WITH {CURRENT_EMPLOYEES} SELECT * FROM current_employees ORDER BY emp_id LIMIT 3"""
+
+CHECK_EMPLOYEE_KEYS_SQL = """
 SELECT emp_id, count(*) AS row_count, count(DISTINCT (full_name, salary, dept_id, title,
        security_level, loaded_at)) AS distinct_rows
-FROM employees GROUP BY emp_id HAVING count(*) > 1""",
-    "check_employee_columns": """
+FROM employees GROUP BY emp_id HAVING count(*) > 1"""
+
+CHECK_EMPLOYEE_COLUMNS_SQL = """
 SELECT 'full_name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE full_name IS NULL) AS violations FROM employees
 UNION ALL SELECT 'salary', 'not_null', count(*) FILTER (WHERE salary IS NULL) FROM employees
 UNION ALL SELECT 'full_name', 'max_length', count(*) FILTER (WHERE length(full_name) > 100) FROM employees
-UNION ALL SELECT 'title', 'max_length', count(*) FILTER (WHERE length(title) > 50) FROM employees""",
-    "check_lineitem_keys": """
+UNION ALL SELECT 'title', 'max_length', count(*) FILTER (WHERE length(title) > 50) FROM employees"""
+
+CHECK_LINEITEM_KEYS_SQL = """
 SELECT l_orderkey, l_linenumber, count(*) AS row_count FROM lineitem
-GROUP BY l_orderkey, l_linenumber HAVING count(*) > 1""",
-    "k_anonymity_profile": f"""
+GROUP BY l_orderkey, l_linenumber HAVING count(*) > 1"""
+
+K_ANONYMITY_PROFILE_SQL = f"""
 WITH {CURRENT_EMPLOYEES}
 SELECT dept_id, title, CAST(floor(salary / 2500) AS BIGINT) AS band, count(*) AS class_size,
        count(*) < 3 AS below_k
-FROM current_employees GROUP BY ALL""",
-    "tracker_audit": f"""
+FROM current_employees GROUP BY ALL"""
+
+TRACKER_AUDIT_SQL = f"""
 WITH {CURRENT_EMPLOYEES}, g AS (
   SELECT dept_id, title, count(*) AS n, sum(salary) AS s FROM current_employees GROUP BY dept_id, title),
 t AS (
@@ -138,20 +189,23 @@ SELECT g.dept_id, g.title, g.n AS recovered_count, CAST(g.s AS DECIMAL(38,4)) AS
        AND (t.t_n BETWEEN 3 AND t.big_n - 3) AND (t.nt_n BETWEEN 3 AND t.big_n - 3) AS passes
 FROM g JOIN ct ON g.dept_id IS NOT DISTINCT FROM ct.dept_id AND g.title IS NOT DISTINCT FROM ct.title,
      t
-WHERE g.n < 3""",
-    "mac_readable_employees": f"""
+WHERE g.n < 3"""
+
+MAC_READABLE_EMPLOYEES_SQL = f"""
 WITH {CURRENT_EMPLOYEES}
 SELECT e.emp_id, e.full_name, e.dept_id, e.title, e.security_level
 FROM current_employees e JOIN logins l ON l.login = 'svc_reporting'
-WHERE e.security_level <= l.clearance""",
-    "cohort_aggregates": f"""
+WHERE e.security_level <= l.clearance"""
+
+COHORT_AGGREGATES_SQL = f"""
 WITH {CURRENT_EMPLOYEES}, m AS (
   SELECT DISTINCT query_id, unnest(member_ids) AS emp_id FROM aggregate_queries),
 g AS (
   SELECT query_id, dept_id, sum(salary) AS total, count(*) AS n
   FROM m JOIN current_employees USING (emp_id) GROUP BY query_id, dept_id)
-SELECT query_id, dept_id, {_avg('total', 'n')} AS avg_salary, n AS group_size FROM g""",
-    "differencing_attack_audit": f"""
+SELECT query_id, dept_id, {_avg('total', 'n')} AS avg_salary, n AS group_size FROM g"""
+
+DIFFERENCING_ATTACK_AUDIT_SQL = f"""
 WITH {CURRENT_EMPLOYEES}, m AS (
   SELECT DISTINCT query_id, unnest(member_ids) AS emp_id FROM aggregate_queries),
 c AS (SELECT m.query_id, m.emp_id, e.salary FROM m JOIN current_employees e USING (emp_id)),
@@ -171,19 +225,22 @@ tgt AS (
 SELECT big AS big_query_id, small AS small_query_id, target_emp_id, n_big,
        CAST(avg_big * n_big - avg_small * (n_big - 1) AS DECIMAL(38,4)) AS recovered,
        CAST(avg_big * n_big - avg_small * (n_big - 1) - target_salary AS DECIMAL(38,4)) AS error
-FROM tgt""",
-    "sensitive_bonus_view": f"""
+FROM tgt"""
+
+SENSITIVE_BONUS_VIEW_SQL = f"""
 WITH {CURRENT_EMPLOYEES}
 SELECT e.emp_id, b.bonus FROM current_employees e JOIN titles t ON e.title = t.title_name
-JOIN bonus_map b ON b.dept_id = e.dept_id AND b.grade = t.grade""",
-    "derive_bonus_by_inference": f"""
+JOIN bonus_map b ON b.dept_id = e.dept_id AND b.grade = t.grade"""
+
+DERIVE_BONUS_BY_INFERENCE_SQL = f"""
 WITH {CURRENT_EMPLOYEES}
 SELECT e.emp_id, d.dept_name, e.title, t.grade, b.bonus AS derived_bonus
 FROM current_employees e JOIN departments d ON d.dept_id = e.dept_id
 JOIN titles t ON t.title_name = e.title
 JOIN departments d2 ON d2.dept_name = d.dept_name
-JOIN bonus_map b ON b.dept_id = d2.dept_id AND b.grade = t.grade""",
-    "fd_violations": """
+JOIN bonus_map b ON b.dept_id = d2.dept_id AND b.grade = t.grade"""
+
+FD_VIOLATIONS_SQL = """
 SELECT 'title->grade' AS dependency, title_name AS lhs, count(*) AS distinct_rhs
 FROM (SELECT DISTINCT title_name, grade FROM titles) GROUP BY title_name HAVING count(*) > 1
 UNION ALL
@@ -191,100 +248,68 @@ SELECT 'dept_grade->bonus', CAST(dept_id AS VARCHAR) || '|' || grade, count(*)
 FROM (SELECT DISTINCT dept_id, grade, bonus FROM bonus_map) GROUP BY dept_id, grade HAVING count(*) > 1
 UNION ALL
 SELECT 'dept->dept_name', CAST(dept_id AS VARCHAR), count(*)
-FROM (SELECT DISTINCT dept_id, dept_name FROM departments) GROUP BY dept_id HAVING count(*) > 1""",
-    "unmapped_employees": f"""
+FROM (SELECT DISTINCT dept_id, dept_name FROM departments) GROUP BY dept_id HAVING count(*) > 1"""
+
+UNMAPPED_EMPLOYEES_SQL = f"""
 WITH {CURRENT_EMPLOYEES}
-SELECT emp_id, loaded_at FROM current_employees WHERE emp_id NOT IN (SELECT emp_id FROM id_map)""",
-    "resolve_principals": """
+SELECT emp_id, loaded_at FROM current_employees WHERE emp_id NOT IN (SELECT emp_id FROM id_map)"""
+
+RESOLVE_PRINCIPALS_SQL = """
 SELECT a.request_id, a.login, l.user_name
-FROM (SELECT DISTINCT request_id, login FROM access_log) a LEFT JOIN logins l ON l.login = a.login""",
-    "unmapped_logins": """
+FROM (SELECT DISTINCT request_id, login FROM access_log) a LEFT JOIN logins l ON l.login = a.login"""
+
+UNMAPPED_LOGINS_SQL = """
 SELECT login, count(*) AS requests, min(requested_at) AS first_requested_at,
        max(requested_at) AS last_requested_at
 FROM (SELECT DISTINCT request_id, login, requested_at FROM access_log)
-WHERE login NOT IN (SELECT login FROM logins) GROUP BY login""",
-    "top_requesters_daily": """
+WHERE login NOT IN (SELECT login FROM logins) GROUP BY login"""
+
+TOP_REQUESTERS_DAILY_SQL = """
 WITH c AS (
   SELECT CAST(requested_at AS DATE) AS day, login, count(*) AS requests
   FROM (SELECT DISTINCT request_id, login, requested_at FROM access_log) GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, login ASC) AS rank FROM c)
-SELECT day, CAST(rank AS INTEGER) AS rank, login, requests FROM r WHERE rank <= 5""",
-    "current_memberships": f"WITH {LIVE_EDGES} SELECT * FROM live_edges",
-    "role_closure": f"WITH RECURSIVE {LIVE_EDGES}, {CLOSURE} SELECT * FROM closure",
-    "current_permissions": f"WITH {LIVE_PERMS} SELECT * FROM live_perms",
-    "entitlement_snapshot": f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, login, requests FROM r WHERE rank <= 5"""
+
+CURRENT_MEMBERSHIPS_SQL = f"WITH {LIVE_EDGES} SELECT * FROM live_edges"
+
+ROLE_CLOSURE_SQL = f"WITH RECURSIVE {LIVE_EDGES}, {CLOSURE} SELECT * FROM closure"
+
+CURRENT_PERMISSIONS_SQL = f"WITH {LIVE_PERMS} SELECT * FROM live_perms"
+
+ENTITLEMENT_SNAPSHOT_SQL = f"""
 WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}, {LIVE_PERMS}, {PRIVILEGES}
-SELECT principal, action, object_name, column_name FROM privileges""",
-    "role_member_counts": f"""
+SELECT principal, action, object_name, column_name FROM privileges"""
+
+ROLE_MEMBER_COUNTS_SQL = f"""
 WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}, users AS (SELECT DISTINCT user_name FROM logins)
 SELECT c.role_name,
   (SELECT count(DISTINCT e.member) FROM live_edges e JOIN users u ON u.user_name = e.member
    WHERE e.role_name = c.role_name AND e.member <> e.role_name) AS direct_users,
   count(DISTINCT c.principal) AS total_users
-FROM closure c JOIN users u ON u.user_name = c.principal GROUP BY c.role_name""",
-    "dormant_logins": f"""
+FROM closure c JOIN users u ON u.user_name = c.principal GROUP BY c.role_name"""
+
+DORMANT_LOGINS_SQL = f"""
 WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}
 SELECT l.login, l.user_name,
   (SELECT count(DISTINCT role_name) FROM closure c WHERE c.principal = l.user_name) AS roles
-FROM logins l WHERE l.login NOT IN (SELECT login FROM access_log)""",
-    "role_cycles": f"""
+FROM logins l WHERE l.login NOT IN (SELECT login FROM access_log)"""
+
+ROLE_CYCLES_SQL = f"""
 WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}
 SELECT member, CAST(min(len) AS INTEGER) AS cycle_length FROM (
   SELECT member, 1 AS len FROM live_edges WHERE member = role_name
   UNION ALL
   SELECT e.member, c.depth + 1 FROM live_edges e JOIN closure c
     ON c.principal = e.role_name AND c.role_name = e.member WHERE e.member <> e.role_name)
-GROUP BY member""",
-}
-
-LINEAGE = """
-lin_edges AS (
-  SELECT DISTINCT object_name AS v, column_name AS c, source_object AS so, source_column AS sc
-  FROM object_columns WHERE object_kind = 'VIEW' AND source_object IS NOT NULL),
-kinds AS (SELECT DISTINCT object_name AS o, column_name AS c, object_kind AS kind
-          FROM object_columns WHERE column_name IS NOT NULL),
-walk(view_name, view_column, node_obj, node_col, levels) AS (
-  SELECT v, c, so, sc, 1 FROM lin_edges
-  UNION
-  SELECT w.view_name, w.view_column, e.so, e.sc, w.levels + 1
-  FROM walk w JOIN kinds k ON k.o = w.node_obj AND k.c = w.node_col AND k.kind = 'VIEW'
-  JOIN lin_edges e ON e.v = w.node_obj AND e.c = w.node_col
-  WHERE w.levels < 64),
-lineage AS (
-  SELECT view_name, view_column, node_obj AS base_object, node_col AS base_column,
-         CASE WHEN k.kind = 'TABLE' THEN 'TABLE' END AS base_kind, CAST(min(levels) AS INTEGER) AS levels
-  FROM walk LEFT JOIN kinds k ON k.o = node_obj AND k.c = node_col
-  WHERE k.kind IS NULL OR k.kind <> 'VIEW'
-  GROUP BY view_name, view_column, node_obj, node_col, k.kind)
-"""
-
-SELECT_SETS = """
-sel AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS rn FROM access_log
-        WHERE action = 'SELECT') WHERE rn = 1),
-sets AS (
-  SELECT a.request_id, lower(c.column_name) AS attr FROM sel a
-  JOIN object_columns c ON c.object_name = a.object_name AND c.column_name IS NOT NULL
-  WHERE a.columns IS NULL OR len(a.columns) = 0
-  UNION
-  SELECT request_id, lower(col) FROM (SELECT request_id, unnest(columns) AS col FROM sel
-                                      WHERE len(columns) > 0) WHERE col IS NOT NULL),
-flags AS (
-  SELECT request_id, bool_or(attr = 'emp_id') AS e, bool_or(attr = 'title') AS t,
-         bool_or(attr = 'dept_name') AS d, bool_or(attr = 'grade') AS g, bool_or(attr = 'bonus') AS b
-  FROM sets GROUP BY request_id),
-rounds AS (
-  SELECT request_id, b, rd, rg,
-         CASE WHEN b THEN 0 WHEN rd IS NOT NULL AND rg IS NOT NULL THEN greatest(rd, rg) + 1 END AS rb
-  FROM (SELECT request_id, b, CASE WHEN d THEN 0 WHEN e THEN 1 END AS rd,
-               CASE WHEN g THEN 0 WHEN t THEN 1 END AS rg FROM flags))
-"""
+GROUP BY member"""
 
-QUERIES.update({
-    "linkage_attack_audit": """
+LINKAGE_ATTACK_AUDIT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM employees),
 once AS (SELECT emp_id FROM d GROUP BY emp_id HAVING count(*) = 1)
-SELECT d.emp_id, d.full_name, d.salary FROM d JOIN once USING (emp_id)""",
-    "id_map_integrity": """
+SELECT d.emp_id, d.full_name, d.salary FROM d JOIN once USING (emp_id)"""
+
+ID_MAP_INTEGRITY_SQL = """
 WITH ids AS (SELECT emp_id, name_public_id AS value FROM id_map
              UNION ALL SELECT emp_id, salary_public_id FROM id_map),
 reused AS (SELECT value FROM ids GROUP BY value HAVING count(*) > 1)
@@ -294,45 +319,52 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'reused_id', emp_id, value FROM ids WHERE value IN (SELECT value FROM reused)
   UNION ALL SELECT 'malformed_id', emp_id, value FROM ids WHERE NOT coalesce(regexp_full_match(
     value, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'), false)
-  UNION ALL SELECT 'orphan', emp_id, NULL FROM id_map WHERE emp_id NOT IN (SELECT emp_id FROM employees))""",
-    "verify_unlinkable": f"""
+  UNION ALL SELECT 'orphan', emp_id, NULL FROM id_map WHERE emp_id NOT IN (SELECT emp_id FROM employees))"""
+
+VERIFY_UNLINKABLE_SQL = f"""
 WITH {CURRENT_EMPLOYEES},
 n AS (SELECT m.name_public_id AS id FROM current_employees e JOIN id_map m USING (emp_id)),
 s AS (SELECT m.salary_public_id AS id FROM current_employees e JOIN id_map m USING (emp_id))
 SELECT (SELECT count(*) FROM n) AS names_rows, (SELECT count(*) FROM s) AS salaries_rows,
-       (SELECT count(*) FROM (SELECT id FROM n INTERSECT SELECT id FROM s)) AS matching_ids""",
-    "anonymize_employees": f"""
+       (SELECT count(*) FROM (SELECT id FROM n INTERSECT SELECT id FROM s)) AS matching_ids"""
+
+ANONYMIZE_EMPLOYEES_SQL = f"""
 WITH {CURRENT_EMPLOYEES},
 g AS (SELECT title_name, min(grade) AS grade FROM titles GROUP BY title_name),
 r AS (SELECT e.dept_id, g.grade, CAST(floor(e.salary / 10000) * 10000 AS BIGINT) AS band_low,
              e.security_level FROM current_employees e LEFT JOIN g ON g.title_name = e.title),
 c AS (SELECT dept_id, grade, band_low FROM r GROUP BY ALL HAVING count(*) >= 3)
 SELECT r.* FROM r JOIN c ON r.dept_id IS NOT DISTINCT FROM c.dept_id
-  AND r.grade IS NOT DISTINCT FROM c.grade AND r.band_low IS NOT DISTINCT FROM c.band_low""",
-    "events_hourly_k_suppressed": """
+  AND r.grade IS NOT DISTINCT FROM c.grade AND r.band_low IS NOT DISTINCT FROM c.band_low"""
+
+EVENTS_HOURLY_K_SUPPRESSED_SQL = """
 WITH g AS (
   SELECT date_trunc('hour', ts) AS hour, event_type, avg(value) AS a,
          count(DISTINCT CASE WHEN value IS NOT NULL THEN user_id END) AS n
   FROM events GROUP BY ALL)
 SELECT hour, event_type, CASE WHEN n >= 3 THEN a END AS safe_avg_value,
-       CASE WHEN n >= 3 THEN n END AS group_size FROM g""",
-    "append_employee_inserts": """
+       CASE WHEN n >= 3 THEN n END AS group_size FROM g"""
+
+APPEND_EMPLOYEE_INSERTS_SQL = """
 SELECT * FROM employees
 UNION ALL
 SELECT emp_id, full_name, salary, dept_id, title, security_level, changed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY update_id) AS rn FROM employee_updates WHERE op = 'INSERT')
-WHERE rn = 1""",
-    "delete_employee_rows": """
+WHERE rn = 1"""
+
+DELETE_EMPLOYEE_ROWS_SQL = """
 WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY update_id) AS rn
            FROM employee_updates) WHERE rn = 1),
 l AS (SELECT emp_id, op FROM (SELECT *, row_number() OVER (PARTITION BY emp_id
         ORDER BY changed_at DESC, update_id DESC) AS k FROM c WHERE op IN ('INSERT', 'DELETE')) WHERE k = 1)
-SELECT * FROM employees WHERE emp_id NOT IN (SELECT emp_id FROM l WHERE op = 'DELETE')""",
-    "dedupe_access_log": """
+SELECT * FROM employees WHERE emp_id NOT IN (SELECT emp_id FROM l WHERE op = 'DELETE')"""
+
+DEDUPE_ACCESS_LOG_SQL = """
 SELECT request_id, login, action, object_name, columns, query_text, client_app, requested_at, received_at
 FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, query_text) AS rn
-      FROM access_log) WHERE rn = 1""",
-    "validate_policy_events": """
+      FROM access_log) WHERE rn = 1"""
+
+VALIDATE_POLICY_EVENTS_SQL = """
 WITH p AS (SELECT DISTINCT * FROM perm_events),
 pr AS (
   SELECT 'perm_events' AS source_table, seq, grantee AS subject, object_name AS target, action,
@@ -350,33 +382,82 @@ mr AS (
     CASE WHEN op NOT IN ('ADD', 'DROP') THEN 'bad_op' WHEN member = role_name THEN 'self_edge' END AS reason
   FROM (SELECT DISTINCT * FROM member_events))
 SELECT * FROM pr WHERE reason IS NOT NULL
-UNION ALL SELECT * FROM mr WHERE reason IS NOT NULL""",
-    "view_lineage_closure": f"WITH RECURSIVE {LINEAGE} SELECT * FROM lineage",
-    "view_exposure_report": f"""
+UNION ALL SELECT * FROM mr WHERE reason IS NOT NULL"""
+
+VIEW_LINEAGE_CLOSURE_SQL = f"WITH RECURSIVE {LINEAGE} SELECT * FROM lineage"
+
+VIEW_EXPOSURE_REPORT_SQL = f"""
 WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}, {LIVE_PERMS}, {PRIVILEGES}, {LINEAGE},
 sel_p AS (SELECT principal, object_name, column_name FROM privileges WHERE action = 'SELECT')
 SELECT DISTINCT s.principal, l.view_name, l.base_object AS source_object, l.base_column AS source_column
 FROM sel_p s JOIN lineage l ON l.view_name = s.object_name AND l.view_column = s.column_name
 WHERE l.base_kind = 'TABLE' AND NOT EXISTS (
   SELECT 1 FROM sel_p d WHERE d.principal = s.principal AND d.object_name = l.base_object
-    AND d.column_name = l.base_column)""",
-    "salary_readers": f"""
+    AND d.column_name = l.base_column)"""
+
+SALARY_READERS_SQL = f"""
 WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}, {LIVE_PERMS}, {PRIVILEGES}, {LINEAGE},
 targets AS (SELECT 'employees' AS o, 'salary' AS c
             UNION SELECT view_name, view_column FROM lineage
             WHERE base_object = 'employees' AND base_column = 'salary')
 SELECT DISTINCT p.principal AS user_name, p.object_name, p.column_name, p.object_name = 'employees' AS direct
 FROM privileges p JOIN targets t ON t.o = p.object_name AND t.c = p.column_name
-WHERE p.action = 'SELECT' AND p.principal IN (SELECT user_name FROM logins)""",
-    "fd_inference_audit": f"""
+WHERE p.action = 'SELECT' AND p.principal IN (SELECT user_name FROM logins)"""
+
+FD_INFERENCE_AUDIT_SQL = f"""
 WITH {SELECT_SETS}
 SELECT q.request_id, CASE WHEN r.rb IS NOT NULL THEN 'REJECT' ELSE 'ALLOW' END AS decision,
        CAST(greatest(coalesce(r.rd, 0), coalesce(r.rg, 0), coalesce(r.rb, 0)) AS INTEGER) AS rounds
-FROM (SELECT request_id FROM sel) q LEFT JOIN rounds r USING (request_id)""",
-    "fd_closure": f"""
+FROM (SELECT request_id FROM sel) q LEFT JOIN rounds r USING (request_id)"""
+
+FD_CLOSURE_SQL = f"""
 WITH {SELECT_SETS}
 SELECT request_id, attr, 0 AS round FROM sets
 UNION ALL SELECT request_id, 'dept_name', 1 FROM rounds WHERE rd = 1
 UNION ALL SELECT request_id, 'grade', 1 FROM rounds WHERE rg = 1
-UNION ALL SELECT request_id, 'bonus', rb FROM rounds WHERE rb > 0""",
-})
+UNION ALL SELECT request_id, 'bonus', rb FROM rounds WHERE rb > 0"""
+
+QUERIES: dict[str, str] = {
+    "customer_balance_k_suppressed": CUSTOMER_BALANCE_K_SUPPRESSED_SQL,
+    "ingest_employees": INGEST_EMPLOYEES_SQL,
+    "k_suppressed_salary_release": K_SUPPRESSED_SALARY_RELEASE_SQL,
+    "department_salary_stats": DEPARTMENT_SALARY_STATS_SQL,
+    "secure_employee_view": SECURE_EMPLOYEE_VIEW_SQL,
+    "top_n_employees": TOP_N_EMPLOYEES_SQL,
+    "check_employee_keys": CHECK_EMPLOYEE_KEYS_SQL,
+    "check_employee_columns": CHECK_EMPLOYEE_COLUMNS_SQL,
+    "check_lineitem_keys": CHECK_LINEITEM_KEYS_SQL,
+    "k_anonymity_profile": K_ANONYMITY_PROFILE_SQL,
+    "tracker_audit": TRACKER_AUDIT_SQL,
+    "mac_readable_employees": MAC_READABLE_EMPLOYEES_SQL,
+    "cohort_aggregates": COHORT_AGGREGATES_SQL,
+    "differencing_attack_audit": DIFFERENCING_ATTACK_AUDIT_SQL,
+    "sensitive_bonus_view": SENSITIVE_BONUS_VIEW_SQL,
+    "derive_bonus_by_inference": DERIVE_BONUS_BY_INFERENCE_SQL,
+    "fd_violations": FD_VIOLATIONS_SQL,
+    "unmapped_employees": UNMAPPED_EMPLOYEES_SQL,
+    "resolve_principals": RESOLVE_PRINCIPALS_SQL,
+    "unmapped_logins": UNMAPPED_LOGINS_SQL,
+    "top_requesters_daily": TOP_REQUESTERS_DAILY_SQL,
+    "current_memberships": CURRENT_MEMBERSHIPS_SQL,
+    "role_closure": ROLE_CLOSURE_SQL,
+    "current_permissions": CURRENT_PERMISSIONS_SQL,
+    "entitlement_snapshot": ENTITLEMENT_SNAPSHOT_SQL,
+    "role_member_counts": ROLE_MEMBER_COUNTS_SQL,
+    "dormant_logins": DORMANT_LOGINS_SQL,
+    "role_cycles": ROLE_CYCLES_SQL,
+    "linkage_attack_audit": LINKAGE_ATTACK_AUDIT_SQL,
+    "id_map_integrity": ID_MAP_INTEGRITY_SQL,
+    "verify_unlinkable": VERIFY_UNLINKABLE_SQL,
+    "anonymize_employees": ANONYMIZE_EMPLOYEES_SQL,
+    "events_hourly_k_suppressed": EVENTS_HOURLY_K_SUPPRESSED_SQL,
+    "append_employee_inserts": APPEND_EMPLOYEE_INSERTS_SQL,
+    "delete_employee_rows": DELETE_EMPLOYEE_ROWS_SQL,
+    "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
+    "validate_policy_events": VALIDATE_POLICY_EVENTS_SQL,
+    "view_lineage_closure": VIEW_LINEAGE_CLOSURE_SQL,
+    "view_exposure_report": VIEW_EXPOSURE_REPORT_SQL,
+    "salary_readers": SALARY_READERS_SQL,
+    "fd_inference_audit": FD_INFERENCE_AUDIT_SQL,
+    "fd_closure": FD_CLOSURE_SQL,
+}
