@@ -219,8 +219,9 @@ def _decisions(spark: SparkSession, data_dir: str, requests: DataFrame | None =
     entries = materialize(A.entry_intervals(pe))
     checks = materialize(L.ownership_checks(oc))
     items = A.request_items(req, oc, checks)
+    held = materialize(A.user_entries(req, reach, entries))
     dec = A.decide(req.select("request_id", "user_name", "action",
-                              F.col("requested_at").alias("t")), items, reach, entries)
+                              F.col("requested_at").alias("t")), items, held)
     return dec, items
 
 
@@ -392,7 +393,7 @@ def write_employees_as(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = materialize(A.entry_intervals(pe))
     checks = materialize(L.ownership_checks(oc))
     items = A.request_items(req, oc, checks)
-    dec = A.decide(req, items, reach, entries)
+    dec = A.decide(req, items, materialize(A.user_entries(req, reach, entries)))
     outcome = (ins.join(dec.select(F.col("request_id").alias("update_id"), "decision"), "update_id")
                .select("update_id", "emp_id", F.col("user_name").alias("author"),
                        F.when(F.col("decision") == "ALLOW", "ACCEPTED").otherwise("REFUSED")
