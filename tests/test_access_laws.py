@@ -12,7 +12,7 @@ from tests.compare import normalize
 from tests.conftest import data_root
 from tests.test_authorize import Policy
 from veilwork.plans import access
-from veilwork.plans.reference_sql import CLOSURE, LIVE_EDGES, LIVE_PERMS, PRIVILEGES
+from veilwork.plans.plain_sql import CLOSURE, LIVE_EDGES, LIVE_PERMS, PRIVILEGES
 
 FDS = [("FD1", {"emp_id"}, "dept_name"), ("FD2", {"title"}, "grade"),
        ("FD3", {"dept_name", "grade"}, "bonus")]

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from tests.conftest import data_root
 from veilwork.operators import employees as E
-from veilwork.plans.reference_sql import CURRENT_EMPLOYEES
+from veilwork.plans.plain_sql import CURRENT_EMPLOYEES
 from veilwork.sources.tables import read_table
 
 VALS = ["full_name", "salary", "dept_id", "title", "security_level"]

@@ -5,7 +5,7 @@ import os
 import duckdb
 
 from tests.conftest import data_root
-from veilwork.plans.reference_sql import CURRENT_EMPLOYEES
+from veilwork.plans.plain_sql import CURRENT_EMPLOYEES
 from veilwork.plans.releases import restrict_queries
 
 

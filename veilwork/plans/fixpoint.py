@@ -1,4 +1,4 @@
-"""Driver loop for fixpoints computed as repeated joins (closures).
+"""Fixpoints computed as repeated joins (closures), looped on the Spark driver.
 
 Each round's result is checkpointed to the shared checkpoint folder, which
 cuts the lineage so the plan does not grow with the number of rounds and a
