@@ -414,3 +414,30 @@ def role_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate roles, one per distinct set of users' direct grants after all events."""
     perms = P.current_permissions(table(spark, data_dir, "perm_events").distinct())
     return P.mine_roles(perms, table(spark, data_dir, "logins"))
+
+
+def stale_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live permission entries that can never apply, for clean-up.
+
+    An entry is stale when its object is absent from the catalog
+    ('unknown_object'), its column is not a catalog column of the object
+    ('unknown_column'), or its grantee is named by no membership event and no
+    login ('unknown_grantee'); the first reason in that order is given.
+    """
+    me, pe, oc = _logs(spark, data_dir)
+    live = P.current_permissions(pe.distinct())
+    objs = oc.select("object_name").distinct().withColumn("obj_ok", F.lit(True))
+    cols = (oc.where(F.col("column_name").isNotNull()).select("object_name", "column_name")
+            .distinct().withColumn("col_ok", F.lit(True)))
+    names = (me.select(F.col("member").alias("grantee"))
+             .unionByName(me.select(F.col("role_name").alias("grantee")))
+             .unionByName(table(spark, data_dir, "logins").select(F.col("user_name").alias("grantee")))
+             .distinct().withColumn("who_ok", F.lit(True)))
+    j = (live.join(objs, "object_name", "left").join(cols, ["object_name", "column_name"], "left")
+         .join(names, "grantee", "left"))
+    reason = (F.when(F.col("obj_ok").isNull(), "unknown_object")
+              .when(F.col("column_name").isNotNull() & F.col("col_ok").isNull(), "unknown_column")
+              .when(F.col("who_ok").isNull(), "unknown_grantee"))
+    return (j.select("grantee", "action", "object_name", "column_name", "state", "seq",
+                     reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))

@@ -417,7 +417,23 @@ UNION ALL SELECT request_id, 'dept_name', 1 FROM rounds WHERE rd = 1
 UNION ALL SELECT request_id, 'grade', 1 FROM rounds WHERE rg = 1
 UNION ALL SELECT request_id, 'bonus', rb FROM rounds WHERE rb > 0"""
 
+STALE_GRANTS_SQL = f"""
+WITH {LIVE_PERMS},
+names AS (SELECT member AS n FROM member_events UNION SELECT role_name FROM member_events
+          UNION SELECT user_name FROM logins)
+SELECT grantee, action, object_name, column_name, state, seq,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM object_columns o WHERE o.object_name = p.object_name) THEN 'unknown_object'
+       WHEN column_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM object_columns o
+            WHERE o.object_name = p.object_name AND o.column_name = p.column_name) THEN 'unknown_column'
+       WHEN grantee IS NULL OR grantee NOT IN (SELECT n FROM names) THEN 'unknown_grantee' END AS reason
+FROM live_perms p
+WHERE NOT EXISTS (SELECT 1 FROM object_columns o WHERE o.object_name = p.object_name)
+   OR (column_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM object_columns o
+        WHERE o.object_name = p.object_name AND o.column_name = p.column_name))
+   OR grantee IS NULL OR grantee NOT IN (SELECT n FROM names)"""
+
 QUERIES: dict[str, str] = {
+    "stale_grants": STALE_GRANTS_SQL,
     "customer_balance_k_suppressed": CUSTOMER_BALANCE_K_SUPPRESSED_SQL,
     "ingest_employees": INGEST_EMPLOYEES_SQL,
     "k_suppressed_salary_release": K_SUPPRESSED_SALARY_RELEASE_SQL,
