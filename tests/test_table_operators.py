@@ -92,3 +92,15 @@ def test_guarded_read_and_write(spark):
     ok, refused = write_as(rows, "t", privs, cat)
     assert [r.x for r in ok.collect()] == [1]
     assert sorted(r.x for r in refused.collect()) == [2, 3]
+
+
+def test_read_table_fails_on_schema_mismatch(spark, tmp_path):
+    import pytest
+
+    from veilwork.sources.tables import SchemaMismatch, read_table
+
+    # Made-up table whose salary is stored as text instead of decimal.
+    spark.createDataFrame([(1, "Ann", "10.00")], "emp_id bigint, full_name string, salary string") \
+        .write.parquet(str(tmp_path / "employees.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "employees")
