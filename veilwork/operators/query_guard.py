@@ -80,9 +80,6 @@ def resolve(queries: DataFrame, conf: DataFrame, decided: DataFrame | None = Non
             "query_id", F.lit(None).cast("string").alias("decision"),
             F.lit(None).cast("bigint").alias("blocking_query_id"))
         und = pending.join(known.select("query_id"), "query_id", "left_anti")
-        und = materialize(und)
-        if und.isEmpty():
-            break
         c = (conf.join(und.select("query_id"), "query_id", "left_semi")
              .join(known.select(F.col("query_id").alias("prior_id"), F.col("decision").alias("pd")),
                    "prior_id", "left"))
@@ -97,7 +94,12 @@ def resolve(queries: DataFrame, conf: DataFrame, decided: DataFrame | None = Non
                        .alias("decision"),
                        F.col("acc.prior_id").cast("bigint").alias("blocking_query_id")))
         new = materialize(new)
-        state = new if state is None else materialize(state.unionByName(new))
+        # The earliest undecided query is always decidable, so an empty round
+        # means nothing is left undecided.
+        if new.isEmpty():
+            break
+        # A union of checkpointed pieces keeps each round's plan flat.
+        state = new if state is None else state.unionByName(new)
         out = new if out is None else out.unionByName(new)
     if out is None:
         return pending.limit(0).select("query_id", F.lit(None).cast("string").alias("decision"),
