@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import normalize
 from tests.conftest import data_root

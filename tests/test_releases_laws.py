@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from veilwork.functions.ids import UUID_PATTERN
 from veilwork.operators import linkage as LK
-from veilwork.plans import access, pseudonyms, releases
+from veilwork.plans import pseudonyms, releases
 from veilwork.plans.common import employees_now, table
 
 
