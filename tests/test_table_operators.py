@@ -104,3 +104,18 @@ def test_read_table_fails_on_schema_mismatch(spark, tmp_path):
         .write.parquet(str(tmp_path / "employees.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "employees")
+
+
+def test_ownership_checks_follow_broken_chains_only(spark):
+    from veilwork.operators.lineage import ownership_checks
+
+    # Made-up catalog: v1 (owner a) reads v2 (owner a) reads t (owner b); w (owner a) reads s (owner a).
+    rows = [("t", "TABLE", "b", "x", None, None), ("s", "TABLE", "a", "y", None, None),
+            ("v2", "VIEW", "a", "x", "t", "x"), ("v1", "VIEW", "a", "x", "v2", "x"),
+            ("w", "VIEW", "a", "y", "s", "y")]
+    oc = spark.createDataFrame(rows, "object_name string, object_kind string, owner string, "
+                                     "column_name string, source_object string, source_column string")
+    got = {tuple(r) for r in ownership_checks(oc).collect()}
+    assert got == {("v2", "x", "t", "x"), ("v1", "x", "t", "x")}
+    same = oc.where("object_name IN ('s', 'w')")
+    assert ownership_checks(same).count() == 0
