@@ -47,7 +47,7 @@ def measured(docs: DataFrame) -> DataFrame:
     outside 3 to 10 characters, as in tables, link lists and markup.
     """
     sized = docs.withColumn("size", count_blank_separated(F.col("text")))
-    mean = F.length("text") / F.col("size") - 1
+    mean = F.try_divide(F.length("text"), F.col("size")) - 1
     return sized.withColumn("weight", F.when(mean.between(3, 10), 1.0).otherwise(0.25))
 
 
