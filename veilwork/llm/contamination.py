@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilwork.llm.text import KEY, stored, with_key, words
+from veilwork.llm.text import KEY, growing, stored, with_key, words
 
 #: Words of an item that must stand together in a document.
 WIDTH = 13
@@ -68,7 +68,7 @@ def exact_matches(index: DataFrame, windows: DataFrame) -> DataFrame:
                 .filter(F.col("_n") == goal).drop("_n"))
 
     found = stored(intersect(index, ranked.filter("rank <= 2"), F.least("size", F.lit(2))), "window_candidates")
-    near = index.join(found.select(KEY).distinct(), KEY, "left_semi")
+    near = index.join(growing(found.select(KEY).distinct()), KEY, "left_semi")
     expected = (found.filter("size > 2").join(ranked.filter("rank > 2").drop("size", "rank"), "window")
                 .withColumn("pos", F.col("start") + F.col("offset")))
     whole = (expected.join(near, ["term", KEY, "pos"], "left_semi").groupBy("window", "size", KEY, "start").count()
@@ -94,7 +94,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = WIDTH, on
     hits = found.select(KEY, covered.alias("_word")).distinct().groupBy(KEY).agg(F.count("*").alias("n_hit"))
     named = (found.select("window", KEY).distinct().join(windows.select("window", "item_id"), "window")
              .groupBy(KEY).agg(F.collect_set("item_id").alias("items")))
-    told = document_lengths(index).join(stored(hits.join(named, KEY), "hits"), KEY, "left").withColumns({
+    told = document_lengths(index).join(growing(stored(hits.join(named, KEY), "hits")), KEY, "left").withColumns({
         "n_hit": F.coalesce("n_hit", F.lit(0)), "items": F.coalesce("items", F.array().cast("array<bigint>"))})
     return told.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))
 
@@ -102,4 +102,4 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = WIDTH, on
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = WIDTH, one_in: int = 20) -> DataFrame:
     """``docs`` without the contaminated documents of find_contamination()."""
     found = find_contamination(docs, items, width, one_in).filter("contaminated").select(KEY)
-    return with_key(docs).join(stored(found, "contaminated"), KEY, "left_anti").select(*docs.columns)
+    return with_key(docs).join(growing(stored(found, "contaminated")), KEY, "left_anti").select(*docs.columns)

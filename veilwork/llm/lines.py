@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilwork.llm.text import KEY, stored, with_key
+from veilwork.llm.text import KEY, growing, stored, with_key
 
 
 def run_names(lines: Column, length: int) -> Column:
@@ -48,7 +48,7 @@ def repeated_lines(docs: DataFrame, min_lines: int = 4, lone_chars: int = 50) ->
     if min_lines > 1:
         every = every.unionByName(suffixes(min_lines))
     intervals = every.groupBy("run", "span").agg(F.min("at").alias("_first"), F.count("*").alias("_n")).filter("_n > 1")
-    copies = every.join(intervals, ["run", "span"]).filter(F.col("at") > F.col("_first"))
+    copies = every.join(growing(intervals), ["run", "span"]).filter(F.col("at") > F.col("_first"))
     covered = F.explode(F.sequence(F.col("at.place"), F.col("at.place") + F.col("span") - 1))
     return (copies.select(F.col(f"at.{KEY}").alias(KEY), covered.alias("line"))
             .groupBy(KEY).agg(F.collect_set("line").alias("lines")))
@@ -67,7 +67,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 4, lone_chars: int = 5
     copies = stored(repeated_lines(docs, min_lines, lone_chars), "repeated_lines")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")
-    marked = with_key(docs.drop(*added)).join(copies, KEY, "left").withColumns({
+    marked = with_key(docs.drop(*added)).join(growing(copies), KEY, "left").withColumns({
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),
         "n_dropped": F.coalesce(F.size("lines"), F.lit(0)),
         "_lines": F.when(F.col("lines").isNotNull(), lines)})

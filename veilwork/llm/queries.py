@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilwork.llm import contamination, licenses, lines, mixing, simhash, substrings, toxicity
-from veilwork.llm.text import stored, with_key
+from veilwork.llm.text import with_key
 from veilwork.sources.tables import read_table
 
 
@@ -47,11 +47,17 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``score``, from labels that are not held out."""
-    known = stored(labels.filter("toxic is not null").filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic"), "labels")
+def toxicity_scores(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> DataFrame:
+    """``docs`` with ``score``, learned from about ``max_labels`` labels, drawn by id from those that are not held out.
+
+    This bound is what lets the labels be sent to the documents instead of
+    shuffling all texts.
+    """
+    known = labels.filter("toxic is not null").filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    share = min(1.0, max_labels / max(1, known.count()))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
     characters = toxicity.character_model(docs)
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(known.filter(drawn)), "doc_id")
     return toxicity.score_toxicity(docs, characters, toxicity.fit(labelled, characters))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilwork.llm.components import connected_components
-from veilwork.llm.text import KEY, stored, with_key
+from veilwork.llm.text import KEY, growing, stored, with_key
 
 #: Words of a shingle and bits in which linked fingerprints may differ.
 SHINGLE, MAX_BITS = 3, 3
@@ -140,6 +140,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
     kept = found.groupBy("component").agg(F.min(order).alias("_first"), F.count("*").alias("_n"))
     kept = stored(kept.select(F.col(f"_first.{KEY}").alias(KEY)), "simhash_kept")
     repeated = stored(found.groupBy(KEY).count().filter("count > 1").select(KEY), "repeated_rows")
-    mine = with_key(docs).join(kept, KEY, "left_semi")
-    once = mine.join(repeated, KEY, "left_anti")
-    return once.unionByName(mine.join(repeated, KEY, "left_semi").dropDuplicates([KEY])).select(*docs.columns)
+    mine = with_key(docs).join(growing(kept), KEY, "left_semi")
+    once = mine.join(growing(repeated), KEY, "left_anti")
+    return once.unionByName(mine.join(growing(repeated), KEY, "left_semi").dropDuplicates([KEY])).select(*docs.columns)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilwork.llm.text import KEY, stored, with_key
+from veilwork.llm.text import KEY, growing, stored, with_key
 
 #: Length of a repeated string in bytes, and how many grams it holds (a power of two); a gram is what is left of it.
 LENGTH, GRAMS = 200, 128
@@ -170,7 +170,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     texts = keyed.select(KEY, "text").filter(F.octet_length("text") >= LENGTH)
     every = texts.mapInPandas(_anchor_rows, f"gram long, around long, {KEY} long, at int")
     shared = every.groupBy("gram").count().filter("count > 1").select("gram")
-    shared = stored(every.join(shared, "gram", "left_semi"), "shared_anchors")
+    shared = stored(every.join(growing(shared), "gram", "left_semi"), "shared_anchors")
 
     place = F.xxhash64(KEY, "at")
     alike = shared.groupBy("gram", "around").agg(F.count("*").alias("_n"), F.min(place).alias("_first"))
@@ -183,9 +183,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         these((F.col("_n") > 1) & F.col("_mixed") & (place == F.col("_first"))).alias("spokesmen")), "anchors_by_text")
 
     open_ones = sorted_out.filter((F.size("unsure") > 0) | (F.size("spokesmen") > 0))
-    strings = stored(texts.join(open_ones, KEY).mapInPandas(_string_rows, f"string long, {KEY} long, at int"), "strings")
+    strings = stored(texts.join(growing(open_ones), KEY).mapInPandas(_string_rows, f"string long, {KEY} long, at int"), "strings")
     again = strings.groupBy("string").count().filter("count > 1").select("string")
-    again = strings.join(again, "string", "left_semi").groupBy(KEY).agg(F.collect_set("at").alias("repeated"))
+    again = strings.join(growing(again), "string", "left_semi").groupBy(KEY).agg(F.collect_set("at").alias("repeated"))
     spans = stored(sorted_out.select(KEY, "known").join(again, KEY, "left").filter("size(known) > 0 or repeated is not null"),
                    "repeated_strings")
 
@@ -194,6 +194,6 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame([_cut(*x) for x in zip(text, known, repeated)], columns=["kept", "starts", "ends"])
 
     none = F.array().cast("array<int>")
-    out = keyed.join(spans, KEY, "left")
+    out = keyed.join(growing(spans), KEY, "left")
     out = out.withColumn("_cut", cut("text", F.coalesce("known", none), F.coalesce("repeated", none)))
     return out.select(*[c for c in docs.columns if c not in ("kept", "starts", "ends")], "_cut.kept", "_cut.starts", "_cut.ends")

@@ -56,3 +56,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     planner the table's real size, by which it picks broadcast joins.
     """
     return write_table(df, output_dir(df.sparkSession, f"llm_{name}"))
+
+
+def growing(df: DataFrame) -> DataFrame:
+    """``df`` marked as growing with the corpus: joins with it shuffle at every size instead of broadcasting it."""
+    return df.hint("merge")

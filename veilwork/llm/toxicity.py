@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilwork.llm.text import stored
+
 #: Letters that the language model knows; every other character ends a word.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 #: Letters that a sign may stand for.
@@ -128,6 +130,7 @@ def fit(labelled: DataFrame, characters: np.ndarray, certainty: float = 4.0, mos
               .mapInPandas(count, "word string, toxic int, n long").groupBy("word")
               .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("t"),
                    F.sum(F.when(F.col("toxic") == 1, 0).otherwise(F.col("n"))).alias("c")))
+    counts = stored(counts, "toxic_words")
     total = counts.filter("word = ''").first()
     if total is None or not total["t"]:
         return {"": -3.0}
