@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilwork.llm import contamination, licenses, lines, mixing, simhash, substrings, toxicity
+from veilwork.llm import contamination, licenses, lines, mixing, passages, simhash, substrings, toxicity
 from veilwork.llm.text import with_key
 from veilwork.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = mixing.measured(read_table(spark, data_dir, "documents"))
     return mixing.mix_sources(docs.select("doc_id", "source", "size", "weight")).select(
         "doc_id", "size", "source_size", "target", "taken", "epochs", "source")
+
+
+def link_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share nearly equal passages of 50 words or more."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))

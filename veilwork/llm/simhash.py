@@ -75,14 +75,14 @@ def _keys(masks: list[int]) -> Column:
 
 def _forest(values: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
     """Links within ``max_bits`` that join whatever is connected in ``values``, one fewer than its members."""
-    left = np.unique(values)
+    left = np.unique(values.view(np.uint64))
     while len(left):
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             here = queue.pop()
             near = np.bitwise_count(left ^ here) <= max_bits
             queue.extend(left[near])
-            yield from ((int(here), int(x)) for x in left[near])
+            yield from zip([int(here.view(np.int64))] * near.sum(), left[near].view(np.int64).tolist())
             left = left[~near]
 
 
