@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilwork.plans.fixpoint import iterate, materialize
-from veilwork.plans.sizing import broadcast_if_small
 
 ACTIONS = ["SELECT", "INSERT", "UPDATE", "DELETE", "CREATE VIEW"]
 PERM_OPS = ["GRANT", "DENY", "REVOKE", "DROP"]
@@ -55,7 +54,7 @@ def role_nodes_edges(edges: DataFrame) -> DataFrame:
 def _close(edges: DataFrame) -> DataFrame:
     """Shortest-depth reachability (self pairs excluded) over ``member -> role_name`` edges."""
     e = edges.select("member", "role_name").distinct()
-    e_b = broadcast_if_small(materialize(e))
+    e_b = materialize(e)
     seed = (e.where(F.col("member") != F.col("role_name"))
             .select(F.col("member").alias("principal"), "role_name", F.lit(1).alias("depth")))
 
@@ -79,7 +78,7 @@ def role_closure(edges: DataFrame) -> DataFrame:
     """
     e = edges.select("member", "role_name").distinct()
     roles = _close(role_nodes_edges(e))
-    roles_b = broadcast_if_small(roles)
+    roles_b = roles
     direct = (e.where(F.col("member") != F.col("role_name"))
               .select(F.col("member").alias("principal"), "role_name", F.lit(1).alias("depth")))
     via = (e.select(F.col("member").alias("principal"), F.col("role_name").alias("mid"))
@@ -123,7 +122,7 @@ def current_permissions(perm_events: DataFrame, as_of: int | None = None) -> Dat
     drops = (ev.where(F.col("op") == "DROP").groupBy("object_name")
              .agg(F.max("seq").alias("drop_seq")))
     return (entries.join(drops, "object_name", "left")
-            .where(F.col("drop_seq").isNull() | (F.col("d.seq") > F.col("drop_seq")))
+            .where(F.col("drop_seq").isNull() | (F.col("d.seq") >= F.col("drop_seq")))
             .select("grantee", "action", "object_name", "column_name",
                     F.col("d.op").alias("state"), F.col("d.seq").alias("seq")))
 
@@ -152,7 +151,7 @@ def privileges(principal_set: DataFrame, closure: DataFrame, entries: DataFrame,
     holders = (principal_set.select("principal", F.col("principal").alias("grantee"))
                .unionByName(closure.select("principal", F.col("role_name").alias("grantee"))))
     ent = entries.select("grantee", "action", "object_name", "column_name", "state")
-    pe = holders.join(broadcast_if_small(ent), "grantee")
+    pe = holders.join(ent, "grantee")
     flags = (pe.groupBy("principal", "action", "object_name", "column_name")
              .agg(F.bool_or(F.col("state") == "GRANT").alias("g"),
                   F.bool_or(F.col("state") == "DENY").alias("d")))
@@ -162,7 +161,7 @@ def privileges(principal_set: DataFrame, closure: DataFrame, entries: DataFrame,
     col = flags.where(F.col("column_name").isNotNull()).select(
         "principal", "action", "object_name", "column_name", F.col("g").alias("cg"),
         F.col("d").alias("cd"))
-    cat = broadcast_if_small(catalog_columns(object_columns))
+    cat = catalog_columns(object_columns)
     # Whole-object grants reach every catalog column (and the database's NULL column).
     from_obj = (obj.where(F.col("og") & ~F.col("od")).join(cat, "object_name")
                 .select("principal", "action", "object_name", "column_name"))
@@ -207,7 +206,7 @@ def mine_roles(entries: DataFrame, users: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set(F.struct("action", "object_name", "column_name")))
                  .alias("items"))
             .withColumn("candidate_role",
-                        F.concat(F.lit("mined_"), F.substring(F.sha2(F.to_json("items"), 256), 1, 16))))
+                        F.concat(F.lit("mined_"), F.sha2(F.to_json("items"), 256))))
     members = sets.groupBy("candidate_role").agg(F.count(F.lit(1)).alias("members"))
     one_per_role = sets.dropDuplicates(["candidate_role"]).select("candidate_role", "items")
     return (one_per_role.select("candidate_role", F.explode("items").alias("it"))

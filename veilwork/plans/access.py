@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from veilwork.plans.fixpoint import materialize
 from veilwork.sources.tables import output_dir, write_table
 
 # The point in the policy log that privilege_diff compares with the end.
-MIDPOINT = dt.datetime(2026, 7, 1)
+MIDPOINT = "2026-07-01 00:00:00"
 
 
 def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -194,8 +193,8 @@ def salary_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 def privilege_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Privileges gained and lost between the middle of the policy log and its end."""
     me, pe, oc = _logs(spark, data_dir)
-    before = P.entitlements(me.where(F.col("logged_at") < F.lit(MIDPOINT)),
-                            pe.where(F.col("logged_at") < F.lit(MIDPOINT)), oc)["privileges"]
+    early = F.col("logged_at") < F.lit(MIDPOINT).cast("timestamp_ntz")  # the log's times have no zone
+    before = P.entitlements(me.where(early), pe.where(early), oc)["privileges"]
     after = P.entitlements(me, pe, oc)["privileges"]
     keys = ["principal", "action", "object_name", "column_name"]
     b = before.select(*[F.col(k).alias(f"b_{k}") for k in keys], F.lit(True).alias("in_before"))

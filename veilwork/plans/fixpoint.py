@@ -8,6 +8,7 @@ lost executor recomputes one round, not the whole chain.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -29,18 +30,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-def iterate(seed: DataFrame, step: Callable[[DataFrame, DataFrame, int], DataFrame],
-            max_rounds: int = 10_000) -> DataFrame:
+def iterate(seed: DataFrame, step: Callable[[DataFrame, DataFrame, int], DataFrame]) -> DataFrame:
     """Semi-naive fixpoint: ``step(all_so_far, frontier, round)`` returns new rows only.
 
     Stops when a round adds nothing.  Each round's rows are cached and counted
     (one job), then checkpointed from the cache only when non-empty.
-    ``max_rounds`` guards against a step that never converges; reaching it
-    raises instead of returning a partial result.
+    Each step must add only rows that are new and come from a finite set, so the
+    loop ends after the longest chain in the data.
     """
     total = materialize(seed)
     frontier = total
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         ensure_checkpoint_dir(seed.sparkSession)
         cached = step(total, frontier, r).persist(StorageLevel.MEMORY_AND_DISK)
         if cached.count() == 0:
@@ -51,4 +51,3 @@ def iterate(seed: DataFrame, step: Callable[[DataFrame, DataFrame, int], DataFra
         # A union of checkpointed pieces: the plan stays one scan per round.
         total = total.unionByName(new)
         frontier = new
-    raise RuntimeError(f"fixpoint did not converge in {max_rounds} rounds")

@@ -35,11 +35,12 @@ live_edges AS (
 """
 
 CLOSURE = """
-reach(principal, role_name, depth) AS (
-  SELECT member, role_name, 1 FROM live_edges
+reach(principal, role_name, depth, path) AS (
+  SELECT member, role_name, 1, [role_name] FROM live_edges
   UNION
-  SELECT r.principal, e.role_name, r.depth + 1 FROM reach r JOIN live_edges e ON r.role_name = e.member
-  WHERE r.depth < 64),
+  SELECT r.principal, e.role_name, r.depth + 1, list_append(r.path, e.role_name)
+  FROM reach r JOIN live_edges e ON r.role_name = e.member
+  WHERE NOT list_contains(r.path, e.role_name)),
 closure AS (
   SELECT principal, role_name, CAST(min(depth) AS INTEGER) AS depth FROM reach
   WHERE principal <> role_name GROUP BY principal, role_name)
@@ -88,13 +89,13 @@ lin_edges AS (
   FROM object_columns WHERE object_kind = 'VIEW' AND source_object IS NOT NULL),
 kinds AS (SELECT DISTINCT object_name AS o, column_name AS c, object_kind AS kind
           FROM object_columns WHERE column_name IS NOT NULL),
-walk(view_name, view_column, node_obj, node_col, levels) AS (
-  SELECT v, c, so, sc, 1 FROM lin_edges
+walk(view_name, view_column, node_obj, node_col, levels, path) AS (
+  SELECT v, c, so, sc, 1, [(so, sc)] FROM lin_edges
   UNION
-  SELECT w.view_name, w.view_column, e.so, e.sc, w.levels + 1
+  SELECT w.view_name, w.view_column, e.so, e.sc, w.levels + 1, list_append(w.path, (e.so, e.sc))
   FROM walk w JOIN kinds k ON k.o = w.node_obj AND k.c = w.node_col AND k.kind = 'VIEW'
   JOIN lin_edges e ON e.v = w.node_obj AND e.c = w.node_col
-  WHERE w.levels < 64),
+  WHERE NOT list_contains(w.path, (e.so, e.sc))),
 lineage AS (
   SELECT view_name, view_column, node_obj AS base_object, node_col AS base_column,
          CASE WHEN k.kind = 'TABLE' THEN 'TABLE' END AS base_kind, CAST(min(levels) AS INTEGER) AS levels

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilwork.functions.times import hour_start
 from veilwork.functions.money import exact_avg
 from veilwork.operators import disclosure as D
 from veilwork.operators import employees as E
@@ -167,7 +168,7 @@ def anonymize_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_hourly_k_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean event value per hour and type, hidden below 3 distinct contributing users."""
     ev = table(spark, data_dir, "events").select(
-        F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"),
+        hour_start(F.col("ts")).alias("hour"),
         "event_type", "user_id", "value")
     return D.k_suppressed_aggregate(ev, ["hour", "event_type"], "value", K, subject="user_id",
                                     exact=False, avg_name="safe_avg_value")
