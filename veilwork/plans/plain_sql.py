@@ -57,7 +57,7 @@ drops AS (SELECT object_name, max(seq) AS drop_seq FROM perm_events WHERE op = '
           GROUP BY object_name),
 live_perms AS (
   SELECT p.* FROM perm_fold p LEFT JOIN drops d USING (object_name)
-  WHERE d.drop_seq IS NULL OR p.seq > d.drop_seq)
+  WHERE d.drop_seq IS NULL OR p.seq >= d.drop_seq)
 """
 
 PRIVILEGES = """
