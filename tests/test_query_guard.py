@@ -5,6 +5,7 @@ import os
 import duckdb
 
 from tests.conftest import data_root
+from veilwork.operators import query_guard
 from veilwork.plans.plain_sql import CURRENT_EMPLOYEES
 from veilwork.plans.releases import restrict_queries
 
@@ -42,3 +43,17 @@ def test_restrict_queries_matches_replay(spark):
         assert got == want
         accepted = [q for q, v in got.items() if v[1] == "ACCEPT"]
         assert len(accepted) > 0
+
+
+def test_a_cohort_submitted_many_times_gives_no_pairs(spark, monkeypatch):
+    people = spark.range(100).withColumnRenamed("id", "emp_id")
+    asked = spark.range(3000).selectExpr(
+        "id as query_id", "if(id % 3 = 0, array(1L, 2L, 3L, 4L), array(4L, 3L, 2L, 1L, 1L, 5L)) as member_ids",
+        "timestamp_ntz'2026-01-01 00:00:00' as submitted_at")
+    seen = []
+    find = query_guard.conflicts
+    monkeypatch.setattr(query_guard, "conflicts", lambda *a: seen.append(find(*a)) or seen[-1])
+    got = {r["query_id"]: (r["decision"], r["blocking_query_id"])
+           for r in query_guard.restrict_queries(asked, people).collect()}
+    assert got == {0: ("ACCEPT", None), **{i: ("REFUSE_OVERLAP", 0) for i in range(1, 3000)}}
+    assert seen[0].count() == 1

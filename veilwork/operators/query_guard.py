@@ -7,6 +7,9 @@ block later ones, so decisions depend on replay order.
 
 Scale design:
 
+* Queries over the same cohort are decided through the first of them: if it is
+  accepted, it blocks the later ones; if an accepted query blocks it, that query
+  blocks them too.  So a cohort submitted every day gives no pairs with itself.
 * Candidate pairs come from an inverted index: if the smaller cohort S misses
   at most one member of the larger L, then of S's two rarest members at least
   one is in L.  Each cohort probes the index with two members only, rarest
@@ -30,6 +33,11 @@ def _order() -> F.Column:
     return F.struct(F.col("submitted_at").alias("t"), F.col("query_id").alias("q"))
 
 
+def _cohort_name(member: str) -> F.Column:
+    """A 128-bit name of a group's distinct members, whatever their order."""
+    return F.struct(*[F.bit_xor(F.xxhash64(member, F.lit(i))).alias(f"h{i}") for i in (0, 1)])
+
+
 def conflicts(cohorts: DataFrame, queries: DataFrame) -> DataFrame:
     """(query_id, prior_id, prior_ord) for size-valid pairs that nearly repeat each other.
 
@@ -122,10 +130,14 @@ def restrict_queries(aggregate_queries: DataFrame, people: DataFrame, k: int = 3
                .distinct().join(people.select(key).distinct(), key, "left_semi"))
     cohorts = members.withColumnRenamed(key, "emp_id")
     sizes = (q.select("query_id", "ord")
-             .join(cohorts.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")), "query_id", "left")
+             .join(cohorts.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), _cohort_name("emp_id").alias("cohort")),
+                   "query_id", "left")
              .withColumn("n", F.coalesce("n", F.lit(0))))
     sizes = materialize(sizes)
-    ok = sizes.where((F.col("n") >= k) & (F.col("n") <= n_pop - k))
+    valid = sizes.where((F.col("n") >= k) & (F.col("n") <= n_pop - k))
+    firsts = materialize(valid.groupBy("cohort").agg(F.min("ord").alias("ord"), F.first("n").alias("n"))
+                         .select("cohort", F.col("ord.q").alias("query_id"), "ord", "n"))
+    ok = firsts.select("query_id", "ord", "n")
     prior = None
     all_cohorts = cohorts.join(ok.select("query_id"), "query_id", "left_semi")
     all_sizes = ok
@@ -135,8 +147,12 @@ def restrict_queries(aggregate_queries: DataFrame, people: DataFrame, k: int = 3
         all_sizes = all_sizes.unionByName(accepted_before.groupBy("query_id").agg(
             F.count(F.lit(1)).alias("n"), F.first("ord").alias("ord")).select("query_id", "ord", "n"))
     conf = materialize(conflicts(materialize(all_cohorts), all_sizes))
-    dec = resolve(ok, conf, prior)
-    return (sizes.join(dec, "query_id", "left")
+    dec = (firsts.join(resolve(ok, conf, prior), "query_id")
+           .select("cohort", F.col("query_id").alias("first_id"), "decision", "blocking_query_id"))
+    repeats = F.col("query_id") != F.col("first_id")
+    return (sizes.join(dec, "cohort", "left")
             .select("query_id", F.col("n").cast("bigint").alias("cohort_size"),
-                    F.coalesce("decision", F.lit("REFUSE_SIZE")).alias("decision"),
-                    "blocking_query_id"))
+                    F.when(repeats, "REFUSE_OVERLAP").otherwise(F.coalesce("decision", F.lit("REFUSE_SIZE")))
+                    .alias("decision"),
+                    F.when(repeats, F.coalesce("blocking_query_id", "first_id"))
+                    .otherwise(F.col("blocking_query_id")).alias("blocking_query_id")))
