@@ -103,14 +103,49 @@ def test_with_position_is_a_permutation(spark):
 
 
 def test_role_mining_reproduces_direct_grants(spark, d):
-    from veilwork.operators.policy import current_permissions, mine_roles
-
-    perms = current_permissions(table(spark, d, "perm_events").distinct())
-    users = table(spark, d, "logins")
-    roles = mine_roles(perms, users)
-    direct = (perms.where(F.col("state") == "GRANT")
-              .join(users.select(F.col("user_name").alias("grantee")).distinct(), "grantee", "left_semi"))
-    n_users = direct.select("grantee").distinct().count()
-    assert roles.select("candidate_role").distinct().count() <= n_users
-    assert roles.groupBy("candidate_role").agg(F.first("members").alias("m")) \
-        .agg(F.sum("m")).first()[0] == n_users
+    from veilwork.operators.policy import current_permissions
+    from veilwork.plans.access import role_mining
+    from veilwork.sources.tables import last_output
+
+    grant = ["action", "object_name", "column_name"]
+    users = table(spark, d, "logins").select(F.col("user_name").alias("grantee"))
+    direct = {tuple(r) for r in current_permissions(table(spark, d, "perm_events").distinct())
+              .where("state = 'GRANT'").join(users, "grantee", "left_semi").select("grantee", *grant).collect()}
+    roles = role_mining(spark, d)
+    given = last_output(spark, "role_mining", "assignments")
+    rebuilt = [tuple(r) for r in given.join(roles, "candidate_role").select("user_name", *grant).collect()]
+    assert len(rebuilt) == len(direct) and set(rebuilt) == direct
+    assert roles.select("candidate_role").distinct().count() <= len({tuple(what) for _, *what in direct})
+
+
+def test_role_mining_shares_roles_between_different_grant_sets(spark):
+    from veilwork.operators.policy import mine_roles
+
+    # Made for this test: user i holds the pair of grants k where bit k of i is set, so 7 grant sets need 3 roles.
+    rows = [(f"u{i}", action, f"t{k}", None, "GRANT") for i in range(1, 8) for k in range(3) if i >> k & 1
+            for action in ("SELECT", "INSERT")]
+    entries = spark.createDataFrame(rows, "grantee string, action string, object_name string, column_name string, state string")
+    roles, given = mine_roles(entries, entries.selectExpr("grantee as user_name"))
+    assert roles.count() == 6 and {r.members for r in roles.collect()} == {4}
+    assert roles.select("candidate_role").distinct().count() == 3 and given.count() == 12
+
+
+def test_quarantine_holds_what_ingest_leaves_out(spark, d):
+    from veilwork.plans.releases import ingest_employees
+    from veilwork.sources.tables import last_output
+
+    kept = ingest_employees(spark, d)
+    bad = last_output(spark, "ingest_employees", "quarantine")
+    assert bad.count() > 0 and last_output(spark, "ingest_employees", "employees").count() == kept.count()
+    stored = table(spark, d, "employees")
+    assert bad.select(*stored.columns).subtract(stored).isEmpty()
+
+
+def test_noise_is_secret_by_default_and_repeats(spark, d):
+    from veilwork.plans.releases import noisy_department_salaries
+
+    spark.conf.unset("veilwork.noise.secret")
+    first = sorted(noisy_department_salaries(spark, d).collect(), key=str)
+    assert first == sorted(noisy_department_salaries(spark, d).collect(), key=str)
+    spark.conf.unset("veilwork.noise.secret")
+    assert first != sorted(noisy_department_salaries(spark, d).collect(), key=str)

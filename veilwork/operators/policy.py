@@ -189,26 +189,31 @@ def entitlements(member_events: DataFrame, perm_events: DataFrame, object_column
             "privileges": privs}
 
 
-def mine_roles(entries: DataFrame, users: DataFrame) -> DataFrame:
-    """Candidate roles that reproduce users' direct grants exactly (exact-set role mining).
-
-    Users whose live GRANT entries form the same set share one candidate role,
-    so assigning each user its role reproduces every direct grant and the
-    number of roles is the number of distinct grant sets.  Returns one row per
-    (candidate_role, action, object_name, column_name) with ``members``, the
-    number of users the role replaces grants for.  The role name is a hash of
-    its grant set, stable across runs.
+def mine_roles(entries: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidate roles that reproduce users' direct grants exactly, and who gets which.
+
+    Grants held by exactly the same users form one role, so there are never more
+    roles than distinct grants, and users who differ in a few grants still share
+    the roles for the others.  Returns the roles, one row per (candidate_role,
+    action, object_name, column_name) with ``members``, the number of users who
+    get the role, and the assignments (user_name, candidate_role).
+
+    The users of a grant are compared by two 64-bit checksums that add up before
+    the shuffle, so a grant held by every user gathers nothing.  A role is named
+    by these checksums, which makes names stable across runs.
     """
+    grant = ["action", "object_name", "column_name"]
     u = users.select(F.col("user_name").alias("grantee")).distinct()
     direct = (entries.where(F.col("state") == "GRANT").join(u, "grantee", "left_semi")
-              .select("grantee", "action", "object_name", "column_name").distinct())
-    sets = (direct.groupBy("grantee")
-            .agg(F.array_sort(F.collect_set(F.struct("action", "object_name", "column_name")))
-                 .alias("items"))
-            .withColumn("candidate_role",
-                        F.concat(F.lit("mined_"), F.sha2(F.to_json("items"), 256))))
-    members = sets.groupBy("candidate_role").agg(F.count(F.lit(1)).alias("members"))
-    one_per_role = sets.dropDuplicates(["candidate_role"]).select("candidate_role", "items")
-    return (one_per_role.select("candidate_role", F.explode("items").alias("it"))
-            .select("candidate_role", "it.action", "it.object_name", "it.column_name")
-            .join(members, "candidate_role"))
+              .select("grantee", *grant).distinct())
+    checksums = [F.bit_xor(F.xxhash64("grantee", F.lit(i))) for i in (0, 1)]
+    roles = (direct.groupBy(*grant)
+             .agg(F.count(F.lit(1)).alias("members"), F.array(*checksums).alias("held_by"))
+             .select(F.concat(F.lit("mined_"), *[F.lower(F.lpad(F.hex(F.col("held_by")[i]), 16, "0"))
+                                                 for i in (0, 1)]).alias("candidate_role"),
+                     *grant, "members"))
+    # Every user of one of a role's grants holds all of them, so one grant finds the role's users.
+    one = roles.groupBy("candidate_role").agg(F.min(F.struct(*grant)).alias("g"))
+    one = one.select("candidate_role", *[F.col(f"g.{c}").alias(f"_{c}") for c in grant])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in grant]
+    return roles, direct.join(one, same).select(F.col("grantee").alias("user_name"), "candidate_role")

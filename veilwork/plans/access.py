@@ -185,7 +185,7 @@ def salary_readers(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.createDataFrame([("employees", "salary")], "object_name string, column_name string"))
     sel = (ent["privileges"].where(F.col("action") == "SELECT")
            .join(users, "principal", "left_semi")
-           .join(F.broadcast(targets), ["object_name", "column_name"]))
+           .join(targets, ["object_name", "column_name"]))
     return sel.select(F.col("principal").alias("user_name"), "object_name", "column_name",
                       (F.col("object_name") == "employees").alias("direct")).distinct()
 
@@ -293,27 +293,23 @@ def unused_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_attr_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(request_id, attr): lower-cased columns of each distinct SELECT request.
+    """(request_id, attrs): lower-cased columns of each distinct SELECT request.
 
     A NULL or empty list means all catalog columns of the object; an unknown
-    object contributes only its listed columns.
+    object contributes only its listed columns.  Lists are built within their
+    row, so requests are shuffled only to drop redeliveries.
     """
     log = distinct_requests(table(spark, data_dir, "access_log")).where(F.col("action") == "SELECT")
     oc = table(spark, data_dir, "object_columns").where(F.col("column_name").isNotNull())
-    cat = F.broadcast(oc.select("object_name", F.lower("column_name").alias("attr")).distinct())
-    all_cols = F.col("columns").isNull() | (F.size("columns") == 0)
-    whole = log.where(all_cols).select("request_id", "object_name").join(cat, "object_name") \
-        .select("request_id", "attr")
-    listed = log.where(~all_cols).select("request_id", F.explode("columns").alias("attr")) \
-        .select("request_id", F.lower("attr").alias("attr"))
-    return whole.unionByName(listed).where(F.col("attr").isNotNull()).distinct()
+    cat = oc.groupBy("object_name").agg(F.collect_set(F.lower("column_name")).alias("catalog"))
+    listed = F.transform(F.array_compact("columns"), F.lower)
+    attrs = F.when(F.size("columns") > 0, listed).otherwise(F.coalesce("catalog", F.array().cast("array<string>")))
+    return log.join(cat, "object_name", "left").select("request_id", attrs.alias("attrs"))
 
 
 def _request_closure(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     sets, mapping = FD.sets_by_signature(_request_attr_sets(spark, data_dir), "request_id")
-    sets = materialize(sets)
-    closure = FD.fd_closure(sets, FD.fd_table(spark))
-    return sets, materialize(mapping), closure
+    return sets, mapping, FD.fd_closure(sets, FD.fd_table(spark))
 
 
 def fd_closure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,11 +321,9 @@ def fd_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fd_inference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """REJECT the SELECT requests whose columns let the reader infer bonus."""
-    log = distinct_requests(table(spark, data_dir, "access_log")).where(F.col("action") == "SELECT")
     _, mapping, closure = _request_closure(spark, data_dir)
-    dec = mapping.join(FD.fd_query_decision(closure), "set_id").drop("set_id")
     # A request with an empty attribute set closes to nothing: ALLOW at round 0.
-    return (log.select("request_id").join(dec, "request_id", "left")
+    return (mapping.join(FD.fd_query_decision(closure), "set_id", "left")
             .select("request_id", F.coalesce("decision", F.lit("ALLOW")).alias("decision"),
                     F.coalesce("rounds", F.lit(0)).cast("int").alias("rounds")))
 
@@ -348,10 +342,10 @@ def principal_inference_exposure(spark: SparkSession, data_dir: str) -> DataFram
     users = table(spark, data_dir, "logins").select(F.col("user_name").alias("principal")).distinct()
     attrs = (ent["privileges"].where((F.col("action") == "SELECT") & F.col("column_name").isNotNull())
              .join(users, "principal", "left_semi")
-             .select(F.col("principal").alias("user_name"), F.lower("column_name").alias("attr"))
-             .distinct())
+             .groupBy(F.col("principal").alias("user_name"))
+             .agg(F.collect_set(F.lower("column_name")).alias("attrs")))
     sets, mapping = FD.sets_by_signature(attrs, "user_name")
-    closure = FD.fd_closure(materialize(sets), FD.fd_table(spark))
+    closure = FD.fd_closure(sets, FD.fd_table(spark))
     s = FD.closure_summary(closure)
     given = sets.where(F.col("attr") == FD.SENSITIVE_ATTR).select("set_id").distinct()
     hit = s.where(F.col("holds")).join(given, "set_id", "left_anti")
@@ -410,9 +404,12 @@ def write_employees_as(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate roles, one per distinct set of users' direct grants after all events."""
-    perms = P.current_permissions(table(spark, data_dir, "perm_events").distinct())
-    return P.mine_roles(perms, table(spark, data_dir, "logins"))
+    """Candidate roles for users' direct grants after all events; writes the roles and who gets them."""
+    perms = materialize(P.current_permissions(table(spark, data_dir, "perm_events").distinct()))
+    roles, assignments = P.mine_roles(perms, table(spark, data_dir, "logins"))
+    out = output_dir(spark, "role_mining")
+    write_table(assignments, out + "/assignments")
+    return write_table(roles, out + "/roles")
 
 
 def stale_grants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ DataFrame.  Jobs that publish something write it to a fresh run folder (see
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,10 +147,14 @@ def tracker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def noisy_department_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-department clamped salary sums and counts with reproducible Laplace noise.
 
-    The secret comes from the ``veilwork.noise.secret`` setting; the fallback is
-    a public placeholder that only suits tests.
+    The secret comes from the ``veilwork.noise.secret`` setting.  When it is unset,
+    the session draws a random one and keeps it, so its releases agree with each
+    other and nobody can compute the noise to subtract it.
     """
-    secret = spark.conf.get("veilwork.noise.secret", "placeholder-not-a-secret")
+    secret = spark.conf.get("veilwork.noise.secret", None)
+    if not secret:
+        secret = secrets.token_hex(32)
+        spark.conf.set("veilwork.noise.secret", secret)
     return D.noisy_aggregate(employees_now(spark, data_dir), ["dept_id"], "salary",
                              (0.0, 300000.0), 1.0, secret)
 

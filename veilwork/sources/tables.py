@@ -110,16 +110,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
-def scan_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Every row and column of a table (alias of read_table)."""
-    return read_table(spark, base_dir, name)
-
-
-def load_rows(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
-    """Typed table from literal rows, for small policy or lookup inputs."""
-    return spark.createDataFrame(rows, schema)
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for snapshots and checkpoints.
 
@@ -147,10 +137,17 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
     ``veilwork.output.dir`` names the parent when set; otherwise the shared
     work root is used.  A fresh folder per run means a write never replaces a
-    dataset another plan may still read.
+    dataset another plan may still read.  last_output() finds the folder again.
     """
     parent = spark.conf.get("veilwork.output.dir", None) or (work_root(spark) + "/veilwork_out")
-    return f"{parent.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    path = f"{parent.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    spark.conf.set(f"veilwork.last.{job}", path)
+    return path
+
+
+def last_output(spark: SparkSession, job: str, name: str = "") -> DataFrame:
+    """What the session's latest run of ``job`` wrote, or the table ``name`` beside it, such as its quarantine."""
+    return spark.read.parquet(f"{spark.conf.get(f'veilwork.last.{job}')}/{name}")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
