@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,28 +27,28 @@ def run_names(lines: Column, length: int) -> Column:
     return names
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = 4, lone_chars: int = 50) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int = 4, min_chars: int = 50) -> DataFrame:
     """Lines that belong to a later copy of a repeated run: ``_key, lines`` (line numbers from 0).
 
-    Suffixes of the line sequences that share their first ``min_lines`` lines
-    form one interval of the corpus's suffix array. In each interval the first
-    suffix, by ``doc_id`` and place, is the original; the runs at the others are
-    copies. Overlapping copies add up to the maximal repeated runs. A line of
-    ``lone_chars`` characters or more is a run by itself.
+    A run counts if it has ``min_lines`` lines, or fewer lines that hold
+    ``min_chars`` characters together. Suffixes of the line sequences that share
+    such a run form one interval of the corpus's suffix array. In each interval
+    the first suffix, by ``doc_id`` and place, is the original; the runs at the
+    others are copies. Overlapping copies add up to the maximal repeated runs.
     """
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
     sequences = stored(with_key(docs).select(
         "doc_id", KEY, F.transform(lines, lambda x: F.xxhash64(x)).alias("_names"),
-        F.transform(lines, lambda x: F.length(x) >= lone_chars).alias("_long")), "line_names")
+        F.transform(lines, F.length).alias("_sizes")), "line_names")
 
     def suffixes(span: int) -> DataFrame:
-        names = sequences.select("doc_id", KEY, "_long", F.posexplode(run_names(F.col("_names"), span)).alias("place", "run"))
-        names = names.filter(F.get("_long", F.col("place"))) if span == 1 else names
+        names = sequences.select("doc_id", KEY, "_sizes", F.posexplode(run_names(F.col("_names"), span)).alias("place", "run"))
+        if span < min_lines:
+            chars = reduce(Column.__add__, [F.get("_sizes", F.col("place") + i) for i in range(span)])
+            names = names.filter(chars >= min_chars)
         return names.select("run", F.lit(span).alias("span"), F.struct("doc_id", KEY, "place").alias("at"))
 
-    every = suffixes(1)
-    if min_lines > 1:
-        every = every.unionByName(suffixes(min_lines))
+    every = reduce(DataFrame.unionByName, [suffixes(span) for span in range(1, min_lines + 1)])
     intervals = every.groupBy("run", "span").agg(F.min("at").alias("_first"), F.count("*").alias("_n")).filter("_n > 1")
     copies = every.join(growing(intervals), ["run", "span"]).filter(F.col("at") > F.col("_first"))
     covered = F.explode(F.sequence(F.col("at.place"), F.col("at.place") + F.col("span") - 1))
@@ -54,7 +56,7 @@ def repeated_lines(docs: DataFrame, min_lines: int = 4, lone_chars: int = 50) ->
             .groupBy(KEY).agg(F.collect_set("line").alias("lines")))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 4, lone_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 4, min_chars: int = 50) -> DataFrame:
     """``docs`` without the later copies of repeated line runs; adds ``n_lines`` and ``n_dropped``.
 
     The first copy of every line stays, so no content is lost from the corpus.
@@ -64,7 +66,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 4, lone_chars: int = 5
     Same-named columns of ``docs`` are replaced.
     """
     added = ("n_lines", "n_dropped")
-    copies = stored(repeated_lines(docs, min_lines, lone_chars), "repeated_lines")
+    copies = stored(repeated_lines(docs, min_lines, min_chars), "repeated_lines")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")
     marked = with_key(docs.drop(*added)).join(growing(copies), KEY, "left").withColumns({
