@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilwork.llm.text import words
+from veilwork.llm.text import bind, words
 
 #: Phrases that mark a document wherever their words stand together, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -27,8 +27,10 @@ NOTICES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license",
 }
 
-#: Share of a notice's distinct words that a line must hold.
+#: Share of a notice's distinct words that must stand together.
 CONTAINMENT = 0.8
+#: Words among which they must stand, as a multiple of the notice's own words; leaves room for names, years and comment signs.
+ROOM = 2
 
 
 def _strings(values: list[str]) -> Column:
@@ -52,12 +54,14 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, containmen
     PHRASES stands; ``base_labels`` and ``labels``, distinct and sorted; and
     ``score``: 1 where a phrase stands, else the best containment of a notice.
 
-    A notice is found where one line holds at least ``containment`` of its
-    distinct words. This is an exact set-similarity join of all lines with all
-    notices. Words are ordered from the rarest in the corpus: a line that holds
-    enough of a notice must share one of the notice's rarest words (prefix
-    filter), have enough words (length filter), and have enough of them from
-    the first shared one on (positional filter). Only what passes is counted.
+    A notice is found where a window of ROOM times its length holds at least
+    ``containment`` of its distinct words, however the text is broken into lines.
+    This is an exact set-similarity join of all windows with all notices. Words
+    are ordered from the rarest in the corpus: a window that holds enough of a
+    notice must share one of the notice's rarest words (prefix filter), so only
+    windows around these are looked at, in texts of enough words (length filter)
+    and where enough of the notice stands around the shared word (positional
+    filter). Only what passes is counted.
 
     NULL texts have no words and no notices. Rows are judged one by one, so
     repeated rows get equal results. Same-named columns of ``docs`` are replaced.
@@ -81,26 +85,21 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, containmen
         return F.when(F.contains("_line", F.lit(f" {phrase} ")), places).otherwise(F.array().cast("array<int>"))
 
     def overlap(label: str) -> Column:
-        """Greatest share of the notice's words in one line, or 0 below ``containment``."""
-        goal = _strings(ranked[label])
-
-        def shared(line: Column) -> Column:
-            common = F.array_intersect(line, goal)
-            place = F.array_position(line, F.element_at(common, 1))
-            close = ((F.size(line) >= need[label]) & F.arrays_overlap(line, _strings(prefix[label]))
-                     & (F.size(line) - place + 1 >= need[label]) & (F.size(common) >= need[label]))
-            return F.when(close, F.size(common) / F.lit(float(len(goal_words)))).otherwise(0.0)
-
-        goal_words = ranked[label]
-        return F.coalesce(F.array_max(F.transform("_lines", shared)), F.lit(0.0))
-
-    known = _strings(order)
-    lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(known, words(line)))
-    out = out.withColumn("_lines", F.when(F.arrays_overlap("_words", _strings(first_words)),
-                                          F.filter(lines, lambda x: F.size(x) >= min(need.values())))
-                         .otherwise(F.array().cast("array<array<string>>")))
+        """Greatest share of the notice's words in one window, or 0 below ``containment``."""
+        goal, width = _strings(ranked[label]), ROOM * len(notices[label].split())
+        held = lambda start, length: F.size(F.array_intersect(F.slice("_words", start + 1, F.lit(length)), goal))
+        first = lambda place: F.greatest(place - width + 1, F.lit(0))
+        rare = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(prefix[label]), i)), lambda i: i.isNotNull())
+        close = F.filter(rare, lambda i: held(first(i), 2 * width - 1) >= need[label])
+        starts = F.array_distinct(F.flatten(F.transform(close, lambda i: F.sequence(first(i), i))))
+        most = F.array_max(F.transform(starts, lambda i: held(i, width)))
+        possible = (F.size("_words") >= need[label]) & F.arrays_overlap("_words", _strings(prefix[label]))
+        share = bind(most, lambda n: F.when(n >= need[label], n / F.lit(float(len(ranked[label])))))
+        return F.coalesce(F.when(possible, share), F.lit(0.0))
+
     out = out.withColumns({f"_p{i}": starts(p) for i, p in enumerate(PHRASES)})
-    out = out.withColumn("_shares", F.when(F.size("_lines") > 0, F.array(*[overlap(x) for x in notices])))
+    out = out.withColumn("_shares", F.when(F.arrays_overlap("_words", _strings(first_words)),
+                                           F.array(*[overlap(x) for x in notices])))
     held = F.filter(F.transform(F.arrays_zip(_strings(list(notices)).alias("label"), F.col("_shares").alias("share")),
                                 lambda x: F.when(x["share"] > 0, x["label"])), lambda x: x.isNotNull())
     base = F.filter(F.array(*[F.when(F.size(f"_p{i}") > 0, F.lit(label)) for i, label in enumerate(PHRASES.values())]),
