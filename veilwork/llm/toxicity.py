@@ -32,8 +32,10 @@ WORD = re.compile(f"[{_LETTER}]+")
 DISGUISED = re.compile(
     rf"(?<![{_LETTER}{_SIGN}])(?:[{_LETTER}{_SIGN}][ ._*-]){{3,}}[{_LETTER}{_SIGN}](?![{_LETTER}{_SIGN}])"
     rf"|[{_LETTER}{_SIGN}]*(?:[{_LETTER}][{_SIGN}]+[{_LETTER}]|[@$0-9][{_LETTER}]{{2}}|([{_LETTER}])\1\1)[{_LETTER}{_SIGN}]*")
-#: Longest word that is restored, in characters. Longer ones are numbers, addresses or noise, and are read as they stand.
-LONGEST = 40
+#: One character four times or more, also set apart. Three tell as much, so how far a word is stretched makes no difference.
+STRETCHED = re.compile(r"([^ ._*-])(?:[ ._*-]?\1){3,}")
+#: Longest word whose reading is remembered, in characters. Longer ones seldom come again.
+REMEMBERED = 40
 #: Costs, in natural logarithms, of reading a sign as a letter and of leaving out a repeated letter or a separator.
 READ_SIGN, LEAVE_OUT = 1.0, 0.5
 
@@ -76,26 +78,37 @@ def restorer(model: np.ndarray):
     """A function that reads a disguised word: the likeliest letters behind it (Viterbi over its character lattice)."""
     known = {c: i + 1 for i, c in enumerate(LETTERS)}
 
-    @lru_cache(maxsize=100_000)
-    def restore(word: str) -> str:
-        # A state is the last two letters written; it keeps its best score and text.
-        states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    def read(word: str) -> str:
+        # A state is the last two letters written; it keeps its best score and text. A text is its last letter
+        # and the text before it, so that a step takes the same time at any length.
+        states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for i, c in enumerate(word):
             options = [(c, 0.0)] if c in known else [(x, -READ_SIGN) for x in SIGNS.get(c, "")]
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
 
-            def offer(state: tuple[int, int], score: float, text: str) -> None:
+            def offer(state: tuple[int, int], score: float, text: tuple | None) -> None:
                 if state not in after or score > after[state][0]:
                     after[state] = (score, text)
 
             for (a, b), (score, text) in states.items():
                 for letter, cost in options:
                     k = known[letter]
-                    offer((b, k), score + cost + model[a, b, k], text + letter)
+                    offer((b, k), score + cost + model[a, b, k], (letter, text))
                 if not options or i and word[i - 1] == c:
                     offer((a, b), score - LEAVE_OUT, text)
             states = after
-        return max((score + model[a, b, 0], text) for (a, b), (score, text) in states.items())[1]
+        text = max(((score + model[a, b, 0], text) for (a, b), (score, text) in states.items()), key=lambda x: x[0])[1]
+        letters = []
+        while text:
+            letter, text = text
+            letters.append(letter)
+        return "".join(reversed(letters))
+
+    remembered = lru_cache(maxsize=100_000)(read)
+
+    def restore(word: str) -> str:
+        word = STRETCHED.sub(r"\1\1\1", word)
+        return remembered(word) if len(word) <= REMEMBERED else read(word)
 
     return restore
 
@@ -105,8 +118,7 @@ def features(text: str | None, restore) -> set[str]:
     lowered = (text or "").lower()
     said = set(WORD.findall(lowered))
     for found in DISGUISED.finditer(lowered):
-        if len(found[0]) <= LONGEST:
-            said.add(restore(found[0]))
+        said.add(restore(found[0]))
     return said | {w[:4] + "-" for w in said if len(w) > 4} | {w[:5] + "-" for w in said if len(w) > 5}
 
 
