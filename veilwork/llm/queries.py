@@ -73,10 +73,11 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in each document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = contamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    names = F.array_join(F.sort_array(F.transform("items", lambda i: i.cast("string"))), ",")
+    names = lambda items: F.array_join(F.sort_array(F.transform(items, lambda i: i.cast("string"))), ",")
     return with_key(docs).select("doc_id", "_key").join(found, "_key").select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(names, 256).alias("items_sha256"), "contaminated")
+        F.sha2(names("items"), 256).alias("items_sha256"), "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"), names("near_items").alias("near_items"))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
