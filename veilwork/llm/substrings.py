@@ -156,12 +156,12 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Adds ``kept`` (the bytes left) and ``starts`` and ``ends`` (the removed runs, in
     bytes of the text). Strings do not reach across documents; every copy goes.
 
-    This is a radix sort of all suffixes that goes no deeper than LENGTH bytes and
-    drops a suffix as soon as it stands alone. First digit: the anchor of the
-    string at which the suffix starts. Second digit: the anchor's surroundings; if
-    equal, all strings around the anchor are repeated. Only suffixes with a shared
-    anchor in different surroundings are sorted by all their LENGTH bytes, and of
-    equal surroundings one speaks for the others. Groups are counted, never gathered.
+    No suffixes are sorted. Strings are grouped by hashes, in steps that drop what
+    stands alone. First by anchor: the gram of least hash inside the string, which
+    equal strings share. Then by the anchor's surroundings; if equal, all strings
+    around the anchor are repeated. Only strings with a shared anchor in different
+    surroundings are compared by all their LENGTH bytes, and of equal surroundings
+    one speaks for the others. Groups are counted, never gathered.
 
     Strings are compared by 64-bit hashes. NULL texts are empty; equal rows are
     copies of each other. Same-named columns of ``docs`` are replaced.
