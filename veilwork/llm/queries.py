@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilwork.llm import contamination, licenses, lines, mixing, passages, simhash, substrings, toxicity
-from veilwork.llm.text import with_key
+from veilwork.llm import bpe, codes, contamination, licenses, lines, mixing, passages, simhash, substrings, toxicity
+from veilwork.llm.text import stored, with_key
 from veilwork.sources.tables import read_table
 
 
@@ -90,3 +93,21 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share nearly equal passages of 50 words or more."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's text as tokens, and read back from them."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), file)
+    return docs.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
+                       F.sha2(bpe.decode_tokens(F.col("tokens"), file), 256).alias("decoded_sha256"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as 16 bytes, with what this loses, also in all per label."""
+    coded, books = codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    coded = stored(coded, "vector_codes")
+    label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
