@@ -36,7 +36,7 @@ NEVER = np.iinfo(np.int64).max
 #: Words of more bytes are merged one by one.
 LONG = 512
 #: Characters split at once, and words whose tokens a task remembers.
-AT_ONCE, REMEMBERED = 1 << 20, 1 << 18
+AT_ONCE, REMEMBERED = 1 << 18, 1 << 17
 
 
 class Vocabulary(NamedTuple):
