@@ -44,7 +44,7 @@ def privileges_sql(d, cut=None):
 
 def test_fd_break_options_brute_force(spark, d):
     sets = defaultdict(set)
-    for r in access._request_attr_sets(spark, d).collect():
+    for r in access.request_attributes(spark, d).collect():
         sets[r.request_id].update(r.attrs)
     want = set()
     for rid, s in sets.items():

@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict, deque
+from functools import lru_cache
 
 import pyarrow.parquet as pq
 
@@ -102,6 +103,7 @@ class Policy:
         return "DENIED" if any_deny else "NO_GRANT"
 
 
+@lru_cache
 def expected(d):
     pol = Policy(d)
     users = {r["login"]: r["user_name"] for r in rows(d, "logins")}

@@ -13,6 +13,10 @@ from veilwork.sources.tables import read_table
 VALS = ["full_name", "salary", "dept_id", "title", "security_level"]
 
 
+def rows_of(d, table):
+    return pq.read_table(f"{d}/{table}.parquet").to_pylist()
+
+
 def current(d):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW employees AS SELECT * FROM read_parquet('{d}/employees.parquet')")
@@ -23,7 +27,7 @@ def current(d):
 
 def changes(d):
     seen, out = set(), []
-    for r in pq.read_table(f"{d}/employee_updates.parquet").to_pylist():
+    for r in rows_of(d, "employee_updates"):
         if r["update_id"] not in seen:
             seen.add(r["update_id"])
             out.append(r)
@@ -35,21 +39,26 @@ def valid(r):
             and (r["title"] is None or len(r["title"]) <= 50))
 
 
+def replay(rows, feed):
+    """Apply changes one by one, in order."""
+    for c in feed:
+        k = c["emp_id"]
+        if c["op"] == "INSERT":
+            rows[k] = {"emp_id": k, **{v: c[v] for v in VALS}, "loaded_at": c["changed_at"]}
+        elif c["op"] == "DELETE":
+            rows.pop(k, None)
+        elif c["op"] == "UPDATE" and k in rows:
+            for v in c["changed_columns"] or []:
+                if v in VALS:
+                    rows[k][v] = c[v]
+            rows[k]["loaded_at"] = c["changed_at"]
+
+
 def test_apply_changes_matches_replay(spark):
     for folder in ("sf0.01", "odd"):
         d = os.path.join(data_root(), folder)
         rows = current(d)
-        for c in changes(d):
-            k = c["emp_id"]
-            if c["op"] == "INSERT":
-                rows[k] = {"emp_id": k, **{v: c[v] for v in VALS}, "loaded_at": c["changed_at"]}
-            elif c["op"] == "DELETE":
-                rows.pop(k, None)
-            elif c["op"] == "UPDATE" and k in rows:
-                for v in c["changed_columns"] or []:
-                    if v in VALS:
-                        rows[k][v] = c[v]
-                rows[k]["loaded_at"] = c["changed_at"]
+        replay(rows, changes(d))
         want = {k: tuple(r[c] for c in ["emp_id", *VALS, "loaded_at"]) for k, r in rows.items() if valid(r)}
         cur = E.current_employees(read_table(spark, d, "employees"))
         good, _ = E.split_valid(E.apply_changes(cur, read_table(spark, d, "employee_updates")))

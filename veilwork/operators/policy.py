@@ -217,3 +217,45 @@ def mine_roles(entries: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFra
     one = one.select("candidate_role", *[F.col(f"g.{c}").alias(f"_{c}") for c in grant])
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in grant]
     return roles, direct.join(one, same).select(F.col("grantee").alias("user_name"), "candidate_role")
+
+
+def incompatible_roles(closure: DataFrame, users: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """(user_name, role_1, role_2, depth_1, depth_2): users who reach two roles declared incompatible.
+
+    ``conflicts`` names pairs, ``role_a`` and ``role_b``, whose order doesn't
+    matter; repeated pairs count once, a role paired with itself is ignored.
+    Only memberships in roles of some pair are joined, so a role that everyone
+    holds costs nothing unless a pair names it.
+    """
+    pairs = (conflicts.where(F.col("role_a") != F.col("role_b"))
+             .select(F.least("role_a", "role_b").alias("role_1"), F.greatest("role_a", "role_b").alias("role_2")).distinct())
+    names = pairs.select(F.explode(F.array("role_1", "role_2")).alias("role_name")).distinct()
+    held = (closure.withColumnRenamed("principal", "user_name").join(names, "role_name", "left_semi")
+            .join(users.select("user_name").distinct(), "user_name", "left_semi"))
+    side = lambda i: held.select("user_name", F.col("role_name").alias(f"role_{i}"), F.col("depth").alias(f"depth_{i}"))
+    return (pairs.join(side(1), "role_1").join(side(2), ["user_name", "role_2"])
+            .select("user_name", "role_1", "role_2", "depth_1", "depth_2"))
+
+
+def sole_grants(entries: DataFrame, closure: DataFrame, privs: DataFrame) -> DataFrame:
+    """Privileges that rest on exactly one live GRANT entry, with that entry.
+
+    ``privs`` (user_name, action, object_name, column_name) are privileges that
+    users hold, so no DENY applies to them. Returns them with the entry's
+    ``grantee`` and ``on_column``, NULL if the entry is on the whole object.
+    Supporting entries are counted per object and per column, never listed.
+    """
+    users = privs.select("user_name").distinct()
+    holders = (users.select("user_name", F.col("user_name").alias("grantee"))
+               .unionByName(closure.select(F.col("principal").alias("user_name"), F.col("role_name").alias("grantee"))
+                            .join(users, "user_name", "left_semi")))
+    key = ["user_name", "action", "object_name"]
+    support = (holders.join(entries.where(F.col("state") == "GRANT"), "grantee").groupBy(*key, "column_name")
+               .agg(F.count("*").alias("n"), F.min("grantee").alias("by")))
+    whole = support.where(F.col("column_name").isNull()).select(*key, F.col("n").alias("n_whole"), F.col("by").alias("by_whole"))
+    single = support.where(F.col("column_name").isNotNull())
+    both = privs.join(whole, key, "left").join(single, [*key, "column_name"], "left")
+    n_whole, n = F.coalesce("n_whole", F.lit(0)), F.coalesce("n", F.lit(0))
+    return both.where(n_whole + n == 1).select(
+        *key, "column_name", F.coalesce("by_whole", "by").alias("grantee"),
+        F.when(n == 1, F.col("column_name")).alias("on_column"))

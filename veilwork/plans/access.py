@@ -239,6 +239,20 @@ def authorize_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def allowed_requests(spark: SparkSession, data_dir: str, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(request_id, user_name, object_name, requested_at) of the requests in ``log`` that are allowed, and all items."""
+    dec, items = _decisions(spark, data_dir, log)
+    dec = materialize(dec.where("decision = 'ALLOW'").select("request_id", "user_name"))
+    return dec.join(distinct_requests(log).select("request_id", "object_name", "requested_at"), "request_id"), items
+
+
+def user_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_name, action, object_name, column_name): what the users of the logins may do after all events."""
+    users = table(spark, data_dir, "logins").select("user_name").distinct()
+    held = _ent(spark, data_dir)["privileges"].withColumnRenamed("principal", "user_name")
+    return held.join(users, "user_name", "left_semi").select("user_name", "action", "object_name", "column_name")
+
+
 def _decided_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     dec, _ = _decisions(spark, data_dir)
     req = distinct_requests(table(spark, data_dir, "access_log")).select(
@@ -292,7 +306,7 @@ def unused_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     return privs.join(used, cond, "left_anti")
 
 
-def _request_attr_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, attrs): lower-cased columns of each distinct SELECT request.
 
     A NULL or empty list means all catalog columns of the object; an unknown
@@ -308,7 +322,7 @@ def _request_attr_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_closure(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    sets, mapping = FD.sets_by_signature(_request_attr_sets(spark, data_dir), "request_id")
+    sets, mapping = FD.sets_by_signature(request_attributes(spark, data_dir), "request_id")
     return sets, mapping, FD.fd_closure(sets, FD.fd_table(spark))
 
 

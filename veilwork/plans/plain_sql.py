@@ -433,7 +433,41 @@ WHERE NOT EXISTS (SELECT 1 FROM object_columns o WHERE o.object_name = p.object_
         WHERE o.object_name = p.object_name AND o.column_name = p.column_name))
    OR grantee IS NULL OR grantee NOT IN (SELECT n FROM names)"""
 
+SEPARATION_OF_DUTY_SQL = f"""WITH RECURSIVE {LIVE_EDGES}, {CLOSURE},
+pairs AS (SELECT DISTINCT least(role_a, role_b) AS role_1, greatest(role_a, role_b) AS role_2 FROM role_conflicts
+          WHERE role_a <> role_b),
+users AS (SELECT DISTINCT user_name FROM logins)
+SELECT user_name, role_1, role_2, a.depth AS depth_1, b.depth AS depth_2
+FROM pairs JOIN closure a ON a.role_name = role_1 JOIN closure b ON b.role_name = role_2 AND b.principal = a.principal
+JOIN users ON user_name = a.principal"""
+
+REVOCATION_IMPACT_SQL = f"""WITH RECURSIVE {LIVE_EDGES}, {CLOSURE}, {LIVE_PERMS}, {PRIVILEGES},
+users AS (SELECT DISTINCT user_name FROM logins),
+grants AS (SELECT * FROM live_perms WHERE state = 'GRANT'),
+lost AS (
+  SELECT p.principal, p.action, p.object_name, p.column_name, min(g.grantee) AS grantee, min(g.column_name) AS on_column
+  FROM privileges p JOIN users ON user_name = p.principal JOIN holders h ON h.principal = p.principal
+  JOIN grants g ON g.grantee = h.grantee AND g.action = p.action AND g.object_name = p.object_name
+   AND (g.column_name IS NULL OR g.column_name = p.column_name)
+  GROUP BY ALL HAVING count(*) = 1),
+requests AS (SELECT DISTINCT ON (request_id) request_id, user_name, action, object_name, columns
+             FROM access_log JOIN logins USING (login)),
+relied AS (
+  SELECT DISTINCT l.grantee, l.action, l.object_name, l.on_column, r.request_id
+  FROM lost l JOIN requests r ON r.user_name = l.principal AND r.action = l.action AND r.object_name = l.object_name
+  WHERE coalesce(len(r.columns), 0) = 0 OR list_contains(list_transform(r.columns, lambda c: lower(c)), lower(l.column_name)))
+SELECT g.grantee, g.action, g.object_name, g.column_name,
+  (SELECT count(DISTINCT principal) FROM lost l WHERE (l.grantee, l.action, l.object_name) = (g.grantee, g.action, g.object_name)
+    AND l.on_column IS NOT DISTINCT FROM g.column_name) AS lost_users,
+  (SELECT count(*) FROM lost l WHERE (l.grantee, l.action, l.object_name) = (g.grantee, g.action, g.object_name)
+    AND l.on_column IS NOT DISTINCT FROM g.column_name) AS lost_privileges,
+  (SELECT count(*) FROM relied l WHERE (l.grantee, l.action, l.object_name) = (g.grantee, g.action, g.object_name)
+    AND l.on_column IS NOT DISTINCT FROM g.column_name) AS blocked_requests
+FROM grants g"""
+
 QUERIES: dict[str, str] = {
+    "separation_of_duty": SEPARATION_OF_DUTY_SQL,
+    "revocation_impact": REVOCATION_IMPACT_SQL,
     "stale_grants": STALE_GRANTS_SQL,
     "customer_balance_k_suppressed": CUSTOMER_BALANCE_K_SUPPRESSED_SQL,
     "ingest_employees": INGEST_EMPLOYEES_SQL,

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from veilwork.functions.times import hour_start
 from veilwork.functions.money import exact_avg
+from veilwork.operators import dependencies as FD
 from veilwork.operators import disclosure as D
 from veilwork.operators import employees as E
 from veilwork.operators import tables as TB
+from veilwork.operators.cascade import disclosure_cascade
 from veilwork.plans.common import employees_now, table
 from veilwork.sources.tables import output_dir, write_table
 
@@ -256,3 +258,28 @@ def restrict_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return guard(table(spark, data_dir, "aggregate_queries"),
                  employees_now(spark, data_dir).select("emp_id"), K)
+
+
+def salary_disclosure_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose salary follows from chains of the logged salary queries, also if small cohorts had been refused."""
+    asked = table(spark, data_dir, "aggregate_queries").where(F.col("statistic").isin("AVG_SALARY", "SUM_SALARY"))
+    return disclosure_cascade(D.cohort_members(asked, employees_now(spark, data_dir).select("emp_id")), K)
+
+
+def generalized_salary_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current salary, described by ranges that at least 3 employees share; written as a release."""
+    emp = employees_now(spark, data_dir).select("dept_id", "title", "security_level", "salary")
+    rel = D.generalize_by_medians(emp, ["dept_id", "title", "security_level"], K)
+    rel = rel.select("dept_id_low", "dept_id_high", "title_low", "title_high", "security_level_low", "security_level_high", "salary")
+    return write_table(rel.toDF("dept_low", "dept_high", "title_low", "title_high", "level_low", "level_high", "salary"),
+                       output_dir(spark, "generalized_salary_release"))
+
+
+def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimal dependencies among the columns of employees and what their department, title and bonus tables add."""
+    grades = table(spark, data_dir, "titles").groupBy(F.col("title_name").alias("title")).agg(F.min("grade").alias("grade"))
+    bonuses = table(spark, data_dir, "bonus_map").groupBy("dept_id", "grade").agg(F.min("bonus").alias("bonus"))
+    rows = (employees_now(spark, data_dir).join(table(spark, data_dir, "departments"), "dept_id", "left")
+            .join(grades, "title", "left").join(bonuses, ["dept_id", "grade"], "left"))
+    return FD.discover_dependencies(rows, ["emp_id", "full_name", "salary", "dept_id", "title", "security_level", "dept_name",
+                                           "grade", "bonus"])

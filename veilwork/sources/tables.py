@@ -46,6 +46,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "perm_events": _schema(
         ("seq", _L), ("op", _S), ("grantee", _S), ("action", _S), ("object_name", _S),
         ("column_name", _S), ("logged_at", _TS)),
+    "role_conflicts": _schema(("role_a", _S), ("role_b", _S), ("reason", _S)),
     "object_columns": _schema(
         ("object_name", _S), ("object_kind", _S), ("owner", _S), ("column_name", _S),
         ("source_object", _S), ("source_column", _S)),
@@ -132,15 +133,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def output_root(spark: SparkSession) -> str:
+    """The parent of all written tables: ``veilwork.output.dir``, or a folder in the shared work root."""
+    return (spark.conf.get("veilwork.output.dir", None) or (work_root(spark) + "/veilwork_out")).rstrip("/")
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A new, run-unique folder for one job's written tables.
 
-    ``veilwork.output.dir`` names the parent when set; otherwise the shared
-    work root is used.  A fresh folder per run means a write never replaces a
-    dataset another plan may still read.  last_output() finds the folder again.
+    A fresh folder per run means a write never replaces a dataset another plan
+    may still read.  last_output() finds the folder again.
     """
-    parent = spark.conf.get("veilwork.output.dir", None) or (work_root(spark) + "/veilwork_out")
-    path = f"{parent.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    path = f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
     spark.conf.set(f"veilwork.last.{job}", path)
     return path
 
