@@ -245,6 +245,8 @@ def sole_grants(entries: DataFrame, closure: DataFrame, privs: DataFrame) -> Dat
     ``grantee`` and ``on_column``, NULL if the entry is on the whole object.
     Supporting entries are counted per object and per column, never listed.
     """
+    # Malformed events may lack an action; their entries give privileges without one, here named ''.
+    privs, entries = (t.withColumn("action", F.coalesce("action", F.lit(""))) for t in (privs, entries))
     users = privs.select("user_name").distinct()
     holders = (users.select("user_name", F.col("user_name").alias("grantee"))
                .unionByName(closure.select(F.col("principal").alias("user_name"), F.col("role_name").alias("grantee"))
@@ -257,5 +259,5 @@ def sole_grants(entries: DataFrame, closure: DataFrame, privs: DataFrame) -> Dat
     both = privs.join(whole, key, "left").join(single, [*key, "column_name"], "left")
     n_whole, n = F.coalesce("n_whole", F.lit(0)), F.coalesce("n", F.lit(0))
     return both.where(n_whole + n == 1).select(
-        *key, "column_name", F.coalesce("by_whole", "by").alias("grantee"),
+        "user_name", F.nullif("action", F.lit("")).alias("action"), "object_name", "column_name", F.coalesce("by_whole", "by").alias("grantee"),
         F.when(n == 1, F.col("column_name")).alias("on_column"))

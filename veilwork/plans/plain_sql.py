@@ -447,7 +447,7 @@ grants AS (SELECT * FROM live_perms WHERE state = 'GRANT'),
 lost AS (
   SELECT p.principal, p.action, p.object_name, p.column_name, min(g.grantee) AS grantee, min(g.column_name) AS on_column
   FROM privileges p JOIN users ON user_name = p.principal JOIN holders h ON h.principal = p.principal
-  JOIN grants g ON g.grantee = h.grantee AND g.action = p.action AND g.object_name = p.object_name
+  JOIN grants g ON g.grantee = h.grantee AND g.action IS NOT DISTINCT FROM p.action AND g.object_name = p.object_name
    AND (g.column_name IS NULL OR g.column_name = p.column_name)
   GROUP BY ALL HAVING count(*) = 1),
 requests AS (SELECT DISTINCT ON (request_id) request_id, user_name, action, object_name, columns
@@ -457,9 +457,11 @@ relied AS (
   FROM lost l JOIN requests r ON r.user_name = l.principal AND r.action = l.action AND r.object_name = l.object_name
   WHERE coalesce(len(r.columns), 0) = 0 OR list_contains(list_transform(r.columns, lambda c: lower(c)), lower(l.column_name)))
 SELECT g.grantee, g.action, g.object_name, g.column_name,
-  (SELECT count(DISTINCT principal) FROM lost l WHERE (l.grantee, l.action, l.object_name) = (g.grantee, g.action, g.object_name)
+  (SELECT count(DISTINCT principal) FROM lost l WHERE (l.grantee, l.object_name) = (g.grantee, g.object_name)
+    AND l.action IS NOT DISTINCT FROM g.action
     AND l.on_column IS NOT DISTINCT FROM g.column_name) AS lost_users,
-  (SELECT count(*) FROM lost l WHERE (l.grantee, l.action, l.object_name) = (g.grantee, g.action, g.object_name)
+  (SELECT count(*) FROM lost l WHERE (l.grantee, l.object_name) = (g.grantee, g.object_name)
+    AND l.action IS NOT DISTINCT FROM g.action
     AND l.on_column IS NOT DISTINCT FROM g.column_name) AS lost_privileges,
   (SELECT count(*) FROM relied l WHERE (l.grantee, l.action, l.object_name) = (g.grantee, g.action, g.object_name)
     AND l.on_column IS NOT DISTINCT FROM g.column_name) AS blocked_requests
