@@ -29,9 +29,10 @@ _SIGN = "".join(map(re.escape, SIGNS))
 _LETTER = f"a-z{LETTERS[26:]}"
 WORD = re.compile(f"[{_LETTER}]+")
 #: Words that may be disguised: signs among letters, letters set apart, a letter three times or more.
+#: Each word is tried from its start only, so time grows with its length and not the square of it.
 DISGUISED = re.compile(
     rf"(?<![{_LETTER}{_SIGN}])(?:[{_LETTER}{_SIGN}][ ._*-]){{3,}}[{_LETTER}{_SIGN}](?![{_LETTER}{_SIGN}])"
-    rf"|[{_LETTER}{_SIGN}]*(?:[{_LETTER}][{_SIGN}]+[{_LETTER}]|[@$0-9][{_LETTER}]{{2}}|([{_LETTER}])\1\1)[{_LETTER}{_SIGN}]*")
+    rf"|(?<![{_LETTER}{_SIGN}])[{_LETTER}{_SIGN}]*(?:[{_LETTER}][{_SIGN}]+[{_LETTER}]|[@$0-9][{_LETTER}]{{2}}|([{_LETTER}])\1\1)[{_LETTER}{_SIGN}]*")
 #: One character four times or more, also set apart. Three tell as much, so how far a word is stretched makes no difference.
 STRETCHED = re.compile(r"([^ ._*-])(?:[ ._*-]?\1){3,}")
 #: Longest word whose reading is remembered, in characters. Longer ones seldom come again.
