@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilwork.llm.text import KEY, growing, stored, with_key
+from veilwork.llm.text import KEY, bind, growing, stored, with_key
 
 #: Length of a repeated string in bytes, and how many grams it holds (a power of two); a gram is what is left of it.
 LENGTH, GRAMS = 200, 128
+#: Strings that start next to each other are decided together, in runs of fewer and fewer starts.
+RUNS = (GRAMS, 32, 8, 1)
 #: Texts are read in blocks of this many bytes, which bounds the memory of a task.
 BLOCK = 1 << 15
 
@@ -54,7 +56,7 @@ class Hashed:
         self._sum[0] = 0
         np.cumsum(terms, out=self._sum[1:])
 
-    def at(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the strings from ``start`` to before ``end``."""
         return _mix((self._sum[end] - self._sum[start]) * self._up[start])
 
@@ -65,86 +67,95 @@ class Hashed:
         return _mix(h)
 
 
-def _blocks(text: bytes) -> Iterator[tuple[np.ndarray, int, int, int]]:
-    """Blocks with what surrounds them: bytes, their place in the text, and the block's own start and end in them."""
-    whole = np.frombuffer(text, np.uint8)
-    for at in range(0, len(whole), BLOCK):
-        start = max(0, at - LENGTH)
-        yield whole[start:at + BLOCK + 2 * LENGTH], start, at - start, min(len(whole), at + BLOCK) - start
-
-
-def _spread(values: np.ndarray, pick, reach: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) of each ``reach`` values in a row, ``reach`` being a power of two."""
+def _least(values: np.ndarray) -> np.ndarray:
+    """The least of each GRAMS values in a row."""
     step, turn = 1, 0
-    while step < reach:
-        values = pick(values[:-step], values[step:], out=_scratch(f"{pick.__name__}{turn}")[:len(values) - step])
+    while step < GRAMS:
+        values = np.minimum(values[:-step], values[step:], out=_scratch(f"least{turn}")[:len(values) - step])
         step, turn = step * 2, 1 - turn
     return values
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places, hashes and surroundings of the text's anchors.
+def anchored_runs(text: bytes) -> dict[str, np.ndarray]:
+    """The text's strings of LENGTH bytes, in runs that share an anchor.
 
-    Of the GRAMS grams in each string of LENGTH bytes, those with the least hash
-    are anchors, so equal strings have equal anchors. The surroundings are a hash
-    of all strings of LENGTH bytes that hold the anchor.
+    A string's anchor is the first of its grams with the least hash, so equal
+    strings have equal anchors at equal places. A run has the anchor's hash
+    (``core``), a hash of all its bytes (``hull``), the first place where a string
+    with this anchor may start (``origin``, at times before the text), and its
+    first and last start, counted from there (``low``, ``high``).
     """
-    gram, found = LENGTH - GRAMS + 1, []
-    for block, start, own, end in _blocks(text):
-        if len(block) < LENGTH:
-            continue
-        hashed = Hashed(block)
-        grams = hashed.every(gram)
-        least = _scratch("least")[:len(grams) + GRAMS - 1]
-        least[:GRAMS - 1] = least[len(grams):] = 0
-        least[GRAMS - 1:len(grams)] = _spread(grams, np.minimum, GRAMS)
-        here = np.flatnonzero(_spread(least, np.maximum, GRAMS) == grams)
-        here = here[(here >= own) & (here < end)]
-        left, right = np.maximum(here - GRAMS + 1, 0), np.minimum(here + LENGTH, len(block))
-        around = hashed.at(left, right) + (here - left).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        found.append((here + start, grams[here], around + (right - here).astype(np.uint64)))
-    empty = np.zeros(0, np.uint64)
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (empty.astype(np.int64), empty, empty)
-
-
-def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    whole, found = np.frombuffer(text, np.uint8), []
+    for start in range(0, len(whole) - LENGTH + 1, BLOCK):
+        hashed = Hashed(whole[start:start + BLOCK + LENGTH - 1])
+        grams = hashed.every(LENGTH - GRAMS + 1)
+        ranked = np.bitwise_and(grams, np.uint64(0xFFFFFFFFFFFF0000), out=_scratch("ranked")[:len(grams)])
+        ranked |= np.arange(len(grams), dtype=np.uint64)  # a block has fewer than 2**16 grams
+        anchor = (_least(ranked) & np.uint64(0xFFFF)).astype(np.int64)
+        turns = np.flatnonzero(np.diff(anchor))
+        first, last = np.append(0, turns + 1), np.append(turns, len(anchor) - 1)
+        at = anchor[first]
+        origin = at - GRAMS + 1
+        shape = ((first - origin) * GRAMS + last - origin).astype(np.uint64)
+        hull = hashed.between(first, last + LENGTH) + shape * np.uint64(0xD6E8FEB86659FD93)
+        found.append((grams[at].view(np.int64), hull.view(np.int64), origin + start, first - origin, last - origin))
+    columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 5
+    return dict(zip(("core", "hull", "origin", "low", "high"), columns))
+
+
+def _anchored_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for some in np.array_split(np.arange(len(batch)), max(1, len(batch) // 500)):
-            found = [anchors(t.encode()) for t in batch["text"].iloc[some]]
-            if found:
-                at, gram, around = (np.concatenate(x) for x in zip(*found))
-                keys = np.repeat(batch[KEY].to_numpy()[some], [len(x[0]) for x in found])
-                yield pd.DataFrame({"gram": gram.view(np.int64), "around": around.view(np.int64), KEY: keys, "at": at})
+        for start in range(0, len(batch), 500):
+            some = batch.iloc[start:start + 500]
+            found = [anchored_runs(t.encode()) for t in some["text"]]
+            rows = {c: np.concatenate([x[c] for x in found]) for c in found[0]}
+            yield pd.DataFrame({**rows, KEY: np.repeat(some[KEY].to_numpy(), [len(x["core"]) for x in found])})
 
 
-def _strings(at: np.ndarray, size: int) -> np.ndarray:
-    """Where the strings of LENGTH bytes start that hold an anchor at one of ``at``, in a text of ``size`` bytes."""
-    edge = np.zeros(size + 1, np.int64)
-    np.add.at(edge, np.maximum(at - GRAMS + 1, 0), 1)
-    np.add.at(edge, at + 1, -1)
-    return np.flatnonzero(np.cumsum(edge)[:max(0, size - LENGTH + 1)])
+def _shorter_runs(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """``runs`` cut into runs of ``width`` starts, with new hashes.
 
+    ``core`` is what all strings of a full run have in common, so strings of runs
+    with different cores differ. ``hull`` is all that the run's strings cover.
+    """
+    by_text = runs.groupBy(KEY).agg(F.collect_list(F.struct("origin", "low", "high")).alias("runs"))
+    covered = lambda raw: F.transform("runs", lambda r: F.struct(
+        r.origin.alias("from"), r.low.alias("least"), r.high.alias("most"),
+        F.substring(raw, r.origin + r.low + 1, r.high - r.low + LENGTH).alias("bytes")))
+    pieces = texts.join(growing(by_text), KEY).select(KEY, F.inline(bind(F.col("text").cast("binary"), covered)))
+    part = F.explode(F.sequence(F.expr(f"least div {width}"), F.expr(f"most div {width}"))).alias("part")
+    pieces = pieces.select("*", part).withColumn("skip", (F.col("part") * width).cast("int"))
+    low, high = F.greatest(F.col("least") - F.col("skip"), F.lit(0)), F.least(F.col("most") - F.col("skip"), F.lit(width - 1))
+    pieces = pieces.withColumns({"low": low, "high": high, "before": F.col("skip") - F.col("least")})
+    core = F.substring("bytes", F.col("before") + width, F.lit(LENGTH - width + 1))
+    hull = F.substring("bytes", F.col("before") + F.col("low") + 1, F.col("high") - F.col("low") + LENGTH)
+    return pieces.select(F.xxhash64(core).alias("core"), F.xxhash64("low", "high", hull).alias("hull"), KEY,
+                         (F.col("from") + F.col("skip")).alias("origin"), "low", "high")
+
+
+def _told_apart(runs: DataFrame, name: str) -> DataFrame:
+    """``runs`` that may hold repeated strings: ``repeated`` if all are, ``open`` if shorter runs must tell.
+
+    Runs of equal hulls repeat each other. If their core stands in other hulls
+    too, one of them speaks for all in the comparison with those.
+    """
+    place = F.xxhash64(KEY, "origin")
+    hulls = runs.groupBy("core", "hull").agg(F.count("*").alias("copies"), F.min(place).alias("speaker"))
+    cores = runs.groupBy("core").agg((F.min("hull") != F.max("hull")).alias("mixed"), F.count("*").alias("all")).filter("all > 1")
+    hulls = hulls.join(growing(cores.drop("all")), "core")
+    told = runs.join(growing(hulls), ["core", "hull"]).select(
+        KEY, "origin", "low", "high", (F.col("copies") > 1).alias("repeated"),
+        (F.col("mixed") & (place == F.col("speaker"))).alias("open"))
+    return stored(told.filter("repeated or open"), name)
 
-def _string_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for key, text, known, spokesman, unsure in zip(*(batch[c] for c in (KEY, "text", "known", "spokesmen", "unsure"))):
-            raw = text.encode()
-            starts = np.union1d(np.setdiff1d(_strings(np.asarray(unsure, np.int64), len(raw)),
-                                             _strings(np.asarray(known, np.int64), len(raw)), assume_unique=True),
-                                _strings(np.asarray(spokesman, np.int64), len(raw)))
-            for block, start, own, end in _blocks(raw):
-                here = starts[(starts >= start + own) & (starts < start + end)] - start
-                if len(here):
-                    names = Hashed(block).at(here, here + LENGTH)
-                    yield pd.DataFrame({"string": names.view(np.int64), KEY: key, "at": here + start})
-
-
-def _cut(text: str, known: np.ndarray, starts: np.ndarray) -> dict:
+
+def _cut(text: str, runs: list) -> dict:
     raw = text.encode()
     edge = np.zeros(len(raw) + 1, np.int64)
-    every = np.union1d(_strings(np.asarray(known, np.int64), len(raw)), np.asarray(starts, np.int64)).astype(np.int64)
-    np.add.at(edge, every, 1)
-    np.add.at(edge, every + LENGTH, -1)
+    if runs is not None and len(runs):
+        first, last = np.array([(r["first"], r["last"]) for r in runs]).T
+        np.add.at(edge, first, 1)
+        np.add.at(edge, last + LENGTH, -1)
     gone = np.cumsum(edge[:-1]) > 0
     turns = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
     return {"kept": np.frombuffer(raw, np.uint8)[~gone].tobytes(), "starts": turns[::2].tolist(), "ends": turns[1::2].tolist()}
@@ -156,44 +167,34 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Adds ``kept`` (the bytes left) and ``starts`` and ``ends`` (the removed runs, in
     bytes of the text). Strings do not reach across documents; every copy goes.
 
-    No suffixes are sorted. Strings are grouped by hashes, in steps that drop what
-    stands alone. First by anchor: the gram of least hash inside the string, which
-    equal strings share. Then by the anchor's surroundings; if equal, all strings
-    around the anchor are repeated. Only strings with a shared anchor in different
-    surroundings are compared by all their LENGTH bytes, and of equal surroundings
-    one speaks for the others. Groups are counted, never gathered.
-
-    Strings are compared by 64-bit hashes. NULL texts are empty; equal rows are
-    copies of each other. Same-named columns of ``docs`` are replaced.
+    No suffixes are sorted. Each pass groups strings by more of their bytes and
+    goes on only with what it can't decide. The first takes all strings around an
+    anchor together, the gram of least hash, which equal strings share. Later ones
+    take ever shorter runs of starts, down to single strings. A run whose bytes all
+    stand elsewhere is repeated; one whose common bytes do not, is not. Groups are
+    counted, never gathered.
+
+    Two 64-bit hashes must agree. NULL and empty texts leave nothing; texts of any
+    length are read in blocks; equal rows are copies of each other; an empty table
+    gives an empty one. Columns of ``docs`` named like the added ones are replaced,
+    others keep their values, but for names that begin with ``_``, which are reserved.
     """
-    keyed = with_key(docs.drop("kept", "starts", "ends")).withColumn("text", F.coalesce("text", F.lit("")))
+    added = ("kept", "starts", "ends")
+    keyed = with_key(docs.drop(*added)).withColumn("text", F.coalesce("text", F.lit("")))
     texts = keyed.select(KEY, "text").filter(F.octet_length("text") >= LENGTH)
-    every = texts.mapInPandas(_anchor_rows, f"gram long, around long, {KEY} long, at int")
-    shared = every.groupBy("gram").count().filter("count > 1").select("gram")
-    shared = stored(every.join(growing(shared), "gram", "left_semi"), "shared_anchors")
-
-    place = F.xxhash64(KEY, "at")
-    alike = shared.groupBy("gram", "around").agg(F.count("*").alias("_n"), F.min(place).alias("_first"))
-    alike = stored(alike, "surroundings")
-    mixed = alike.groupBy("gram").agg((F.count("*") > 1).alias("_mixed"))
-    told = shared.join(alike, ["gram", "around"]).join(mixed, "gram")
-    these = lambda c: F.collect_list(F.when(c, F.col("at")))
-    sorted_out = stored(told.groupBy(KEY).agg(
-        these(F.col("_n") > 1).alias("known"), these((F.col("_n") == 1) & F.col("_mixed")).alias("unsure"),
-        these((F.col("_n") > 1) & F.col("_mixed") & (place == F.col("_first"))).alias("spokesmen")), "anchors_by_text")
-
-    open_ones = sorted_out.filter((F.size("unsure") > 0) | (F.size("spokesmen") > 0))
-    strings = stored(texts.join(growing(open_ones), KEY).mapInPandas(_string_rows, f"string long, {KEY} long, at int"), "strings")
-    again = strings.groupBy("string").count().filter("count > 1").select("string")
-    again = strings.join(growing(again), "string", "left_semi").groupBy(KEY).agg(F.collect_set("at").alias("repeated"))
-    spans = stored(sorted_out.select(KEY, "known").join(again, KEY, "left").filter("size(known) > 0 or repeated is not null"),
-                   "repeated_strings")
+    runs = texts.mapInPandas(_anchored_rows, f"core long, hull long, origin int, low int, high int, {KEY} long")
+    shared = runs.groupBy("core").count().filter("count > 1").select("core")
+    runs = stored(runs.join(growing(shared), "core", "left_semi"), "runs")
+    told = [_told_apart(runs, "told_runs")]
+    for width in RUNS[1:]:
+        runs = stored(_shorter_runs(texts, told[-1].filter("open"), width), f"runs_of_{width}")
+        told.append(_told_apart(runs, f"told_runs_of_{width}"))
+    repeated = reduce(DataFrame.unionByName, [t.filter("repeated") for t in told]).groupBy(KEY).agg(F.collect_list(F.struct(
+        (F.col("origin") + F.col("low")).alias("first"), (F.col("origin") + F.col("high")).alias("last"))).alias("_runs"))
 
     @F.pandas_udf("struct<kept:binary,starts:array<int>,ends:array<int>>")
-    def cut(text: pd.Series, known: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(*x) for x in zip(text, known, repeated)], columns=["kept", "starts", "ends"])
+    def left_over(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_cut(*x) for x in zip(text, runs)], columns=list(added))
 
-    none = F.array().cast("array<int>")
-    out = keyed.join(growing(spans), KEY, "left")
-    out = out.withColumn("_cut", cut("text", F.coalesce("known", none), F.coalesce("repeated", none)))
-    return out.select(*[c for c in docs.columns if c not in ("kept", "starts", "ends")], "_cut.kept", "_cut.starts", "_cut.ends")
+    out = keyed.join(growing(repeated), KEY, "left").withColumn("_cut", left_over("text", "_runs"))
+    return out.select(*[c for c in docs.columns if c not in added], *[f"_cut.{c}" for c in added])
