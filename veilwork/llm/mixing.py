@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from veilwork.llm.text import count_blank_separated, stored
 
-#: Slices of a source's key range. Only one slice of each source is ever sorted.
-SLICES = 1024
+#: Keys are cut into slices of about this many documents. Only one slice of each source is ever sorted.
+SLICE_ROWS = 10_000
+#: Slices are even, up to a factor of these scales' number, for documents whose weight is one over a scale.
+_SCALES = (1, 4)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_epochs: float) -> DataFrame:
@@ -75,8 +77,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     added = ("source_size", "target", "epochs", "taken")
     u = (F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5)) / F.lit(float(1 << 52))
     keyed = docs.drop(*added).withColumn("_draw", -F.log(u) / F.greatest(F.coalesce("weight", F.lit(1.0)), F.lit(1e-6)))
-    keyed = stored(keyed.withColumn(
-        "_slice", F.least(F.floor((1 - F.exp(-F.col("_draw"))) * SLICES), F.lit(SLICES - 1))), "mix_keys")
+    keyed = stored(keyed, "mix_keys")
+    count = keyed.count() // SLICE_ROWS + 1
+    passed = sum(1 - F.exp(-F.col("_draw") / scale) for scale in _SCALES) / len(_SCALES)  # rises with the key, from 0 to 1
+    keyed = keyed.withColumn("_slice", F.least(F.floor(passed * count), F.lit(count - 1)))
 
     slices = stored(keyed.groupBy("source", "_slice").agg(F.sum("size").alias("_words")), "mix_slices")
     targets = source_targets(slices.groupBy("source").agg(F.sum("_words").alias("source_size")),
