@@ -2,6 +2,13 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a table; ``run`` writes
 it to the shared work folder and gives what was written to the next stage.
+
+All stages take NULLs in any column, texts of any length and empty tables. NULL
+and empty texts are clean and near duplicates of each other, so one of them stays
+until the mix, which takes nothing from it. Rows equal in ``doc_id`` and text share
+every decision but the near-duplicate stage's, which keeps one of them. Other
+columns keep their values, also if named like those that a stage works with;
+names that begin with ``_`` are reserved.
 """
 
 from __future__ import annotations
@@ -16,8 +23,9 @@ from veilwork.sources.tables import read_table
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not score as toxic."""
-    scored = toxicity_scores(docs, read_table(spark, data_dir, "labels"))
-    return scored.filter("score < 0.5").select(*docs.columns)
+    aside = docs.withColumnsRenamed({"score": "_own_score"})
+    clean = toxicity_scores(aside, read_table(spark, data_dir, "labels")).filter("score < 0.5").drop("score")
+    return clean.withColumnsRenamed({"_own_score": "score"}).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +45,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the mix, with how many of their words it takes."""
-    return mixing.mix_sources(mixing.measured(docs)).filter("taken > 0").drop("weight")
+    """The documents of the mix, with how many of their words it takes; a ``size`` of their own stays instead of the word count."""
+    own = [c for c in ("size", "weight") if c in docs.columns]
+    aside = docs.withColumnsRenamed({c: f"_own_{c}" for c in own})
+    mixed = mixing.mix_sources(mixing.measured(aside)).filter("taken > 0")
+    return mixed.drop("weight", *own).withColumnsRenamed({f"_own_{c}": c for c in own})
 
 
 STAGES = [
