@@ -9,7 +9,9 @@ and no Python), so a hot ``emp_id`` is combined map-side like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VALUE_COLUMNS = ["full_name", "salary", "dept_id", "title", "security_level"]
@@ -91,8 +93,8 @@ def _last_updates_per_column(updates: DataFrame) -> DataFrame:
     return updates.groupBy("emp_id").agg(*aggs)
 
 
-def change_summary(updates: DataFrame) -> DataFrame:
-    """Per emp_id, the aggregates that decide the fold of its changes.
+def change_summary(updates: DataFrame, *also_by: str) -> DataFrame:
+    """Per emp_id (and the columns ``also_by``), the aggregates that decide the fold of its changes.
 
     ``life`` is the last INSERT or DELETE (by changed_at, then update_id) with
     its values; ``set_<col>`` the last UPDATE naming each column and
@@ -111,7 +113,7 @@ def change_summary(updates: DataFrame) -> DataFrame:
             F.col("changed_at").alias("t"), F.col("update_id").alias("u"),
             F.col(c).alias("v")))).alias(f"set_{c}"))
     aggs.append(F.max(F.when(is_upd, _order_key())).alias("last_update"))
-    return updates.groupBy("emp_id").agg(*aggs)
+    return updates.groupBy("emp_id", *also_by).agg(*aggs)
 
 
 def _after(change: str, life: str = "life") -> F.Column:
@@ -121,9 +123,12 @@ def _after(change: str, life: str = "life") -> F.Column:
     return F.col(change).isNotNull() & (F.col(life).isNull() | (key > life_key))
 
 
-def fold_changes(current: DataFrame, summary: DataFrame, keep_deleted: bool = False) -> DataFrame:
+def fold_changes(current: DataFrame, summary: DataFrame, keep_deleted: bool = False,
+                 also: Sequence[str] = ()) -> DataFrame:
     """Apply per-emp change summaries to current rows (see ``apply_changes``).
 
+    Columns of ``summary`` named in ``also`` are kept.
+
     With ``keep_deleted``, emp_ids whose row ends absent are kept with an
     ``exists`` flag of False (for upsert logs); otherwise they are dropped.
     """
@@ -140,7 +145,7 @@ def fold_changes(current: DataFrame, summary: DataFrame, keep_deleted: bool = Fa
     upd_t = F.when(_after("last_update"), F.col("last_update.t"))
     life_t = F.when(life_op == "INSERT", F.col("life.t"))
     loaded = F.coalesce(F.greatest(upd_t, life_t), F.col("loaded_at"))
-    out = j.select("emp_id", *cols, loaded.alias("loaded_at"), exists.alias("exists"))
+    out = j.select("emp_id", *also, *cols, loaded.alias("loaded_at"), exists.alias("exists"))
     return out if keep_deleted else out.where(F.col("exists")).drop("exists")
 
 
@@ -160,6 +165,23 @@ def apply_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
     return fold_changes(current, change_summary(distinct_changes(updates)))
 
 
+def monthly_states(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """``emp_id, month`` and value columns: an employee at the start (``month`` NULL) and after each month with changes.
+
+    ``month`` is the month's first day. ``present`` is False where the employee
+    has no row or an invalid one. Months without changes to an employee have no
+    row, so the table grows with the changes, not with employees times months.
+    """
+    monthly = change_summary(distinct_changes(updates).withColumn("month", F.trunc("changed_at", "month")), "month")
+    so_far = Window.partitionBy("emp_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    parts = [c for c in monthly.columns if c not in ("emp_id", "month")]
+    summary = monthly.select("emp_id", "month", *[F.max(c).over(so_far).alias(c) for c in parts])
+    after = fold_changes(current, summary, keep_deleted=True, also=["month"]).where("month is not null")
+    valid = invalid_reason(F.col("full_name"), F.col("salary"), F.col("title")).isNull()
+    start = current.select("emp_id", F.lit(None).cast("date").alias("month"), *VALUE_COLUMNS, F.lit(True).alias("present"))
+    return start.unionByName(after.select("emp_id", "month", *VALUE_COLUMNS, (F.col("exists") & valid).alias("present")))
+
+
 def split_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, invalid rows with ``reason``) of an employee snapshot."""
     tagged = rows.withColumn("reason", invalid_reason(F.col("full_name"), F.col("salary"),

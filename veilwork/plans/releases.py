@@ -19,6 +19,7 @@ from veilwork.operators import disclosure as D
 from veilwork.operators import employees as E
 from veilwork.operators import tables as TB
 from veilwork.operators.cascade import disclosure_cascade
+from veilwork.operators.successive import successive_release_audit as successive_audit
 from veilwork.plans.common import employees_now, table
 from veilwork.sources.tables import output_dir, write_table
 
@@ -266,6 +267,12 @@ def salary_disclosure_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return disclosure_cascade(D.cohort_members(asked, employees_now(spark, data_dir).select("emp_id")), K)
 
 
+def successive_release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salaries that follow from the protected department averages of two successive months."""
+    states = E.monthly_states(employees_now(spark, data_dir), table(spark, data_dir, "employee_updates"))
+    return successive_audit(states, "dept_id", "salary", K)
+
+
 def generalized_salary_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current salary, described by ranges that at least 3 employees share; written as a release."""
     emp = employees_now(spark, data_dir).select("dept_id", "title", "security_level", "salary")
