@@ -128,7 +128,7 @@ def test_write_employees_as(spark):
 
 
 def test_request_summaries_agree_with_decisions(spark, d):
-    dec = access._decided_requests(spark, d).collect()
+    dec = access.decided_requests(spark, d).collect()
     per_obj = defaultdict(Counter)
     users = defaultdict(set)
     for r in dec:

@@ -7,6 +7,7 @@ from functools import lru_cache
 import pyarrow.parquet as pq
 
 from tests.conftest import data_root
+from veilwork.operators import authorize, lineage
 from veilwork.plans import access
 
 PRIO = {"REVOKE": 1, "GRANT": 2, "DENY": 3}
@@ -124,3 +125,19 @@ def test_authorize_matches_python_policy(spark):
         bad = [(k, got.get(k), v) for k, v in want.items() if got.get(k) != v]
         assert not bad, (len(bad), bad[:10])
         assert set(want.values()) == {"ALLOW", "DENIED", "NO_GRANT"}
+
+
+def test_a_view_on_a_view_checks_where_the_owner_changes(spark):
+    # Made-up catalog: "outer" reads "inner", both ann's, which reads bob's table "pay".
+    catalog = spark.createDataFrame(
+        [("VIEW", "outer", "x", "ann", "inner", "x"), ("VIEW", "inner", "x", "ann", "pay", "x"), ("TABLE", "pay", "x", "bob", None, None)],
+        "object_kind string, object_name string, column_name string, owner string, source_object string, source_column string")
+    grants = {"eve": ["outer"], "fay": ["outer", "pay"], "gil": ["outer", "inner"], "hal": ["inner", "pay"], None: []}
+    held = spark.createDataFrame([(u, "SELECT", o, None, "GRANT", 0, None) for u, os in grants.items() for o in os],
+                                 "user_name string, action string, object_name string, column_name string, state string, vf int, vt int")
+    asked = spark.createDataFrame([(i, u, "SELECT", "outer", c, 1) for i, (u, c) in enumerate((u, c) for u in grants for c in (None, ["X"], ["x", "y"]))],
+                                  "request_id long, user_name string, action string, object_name string, columns array<string>, requested_at int")
+    found = authorize.decide(authorize.with_items(asked, catalog, lineage.ownership_checks(catalog)), held).collect()
+    assert {r["user_name"] for r in found if r["decision"] == "ALLOW"} == {"fay"} and len(found) == 15
+    assert all(r["names_unknown"] == (r["columns"] == ["x", "y"]) for r in found)
+    assert {tuple(r["columns"] or []) for r in found if r["decision"] == "ALLOW"} == {(), ("X",)}

@@ -206,22 +206,16 @@ def privilege_diff(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(F.col("in_before").isNull(), "GAINED").otherwise("LOST").alias("change")))
 
 
-def _decisions(spark: SparkSession, data_dir: str, requests: DataFrame | None = None
-               ) -> tuple[DataFrame, DataFrame]:
-    """(decisions, items) for the distinct requests of the access log (or ``requests``)."""
+def decided_requests(spark: SparkSession, data_dir: str, log: DataFrame | None = None) -> DataFrame:
+    """The distinct requests of the access log (or ``log``) with their user, decision and ``names_unknown``."""
     me, pe, oc = _logs(spark, data_dir)
-    log = requests if requests is not None else table(spark, data_dir, "access_log")
-    req = distinct_requests(log)
     logins = table(spark, data_dir, "logins").select("login", "user_name")
-    req = req.join(logins, "login", "left")
+    log = table(spark, data_dir, "access_log") if log is None else log
+    req = (distinct_requests(log.select("request_id", "login", "action", "object_name", "columns", "requested_at"))
+           .join(logins, "login", "left"))
     reach = materialize(A.reach_intervals(A.edge_intervals(me)))
-    entries = materialize(A.entry_intervals(pe))
-    checks = materialize(L.ownership_checks(oc))
-    items = A.request_items(req, oc, checks)
-    held = materialize(A.user_entries(req, reach, entries))
-    dec = A.decide(req.select("request_id", "user_name", "action",
-                              F.col("requested_at").alias("t")), items, held)
-    return dec, items
+    held = materialize(A.user_entries(logins, reach, A.entry_intervals(pe)))
+    return A.decide(A.with_items(req, oc, materialize(L.ownership_checks(oc))), held)
 
 
 def authorize_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,19 +225,17 @@ def authorize_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table, still labelled.  Each run writes a fresh folder with one
     row per request_id, so a rerun never duplicates decisions.
     """
-    dec, items = _decisions(spark, data_dir)
     out = output_dir(spark, "authorize_access_log")
-    stored = write_table(dec, out + "/decisions")
-    bad = items.where(~F.col("known")).select("request_id").distinct()
-    write_table(stored.join(bad, "request_id", "left_semi"), out + "/quarantine")
-    return stored
+    columns = ["request_id", "user_name", "decision"]
+    stored = write_table(decided_requests(spark, data_dir).select(*columns, "names_unknown"), out + "/decisions")
+    write_table(stored.where("names_unknown").select(*columns), out + "/quarantine")
+    return stored.select(*columns)
 
 
-def allowed_requests(spark: SparkSession, data_dir: str, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(request_id, user_name, object_name, requested_at) of the requests in ``log`` that are allowed, and all items."""
-    dec, items = _decisions(spark, data_dir, log)
-    dec = materialize(dec.where("decision = 'ALLOW'").select("request_id", "user_name"))
-    return dec.join(distinct_requests(log).select("request_id", "object_name", "requested_at"), "request_id"), items
+def allowed_requests(spark: SparkSession, data_dir: str, log: DataFrame) -> DataFrame:
+    """(request_id, user_name, object_name, columns, requested_at) of the requests in ``log`` that are allowed."""
+    return materialize(decided_requests(spark, data_dir, log).where("decision = 'ALLOW'")
+                       .select("request_id", "user_name", "object_name", "columns", "requested_at"))
 
 
 def user_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,16 +245,9 @@ def user_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.join(users, "user_name", "left_semi").select("user_name", "action", "object_name", "column_name")
 
 
-def _decided_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    dec, _ = _decisions(spark, data_dir)
-    req = distinct_requests(table(spark, data_dir, "access_log")).select(
-        "request_id", "action", "object_name", "requested_at")
-    return req.join(materialize(dec), "request_id")
-
-
 def denied_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily refused-request counts per user and object."""
-    d = _decided_requests(spark, data_dir).withColumn("day", F.to_date("requested_at"))
+    d = decided_requests(spark, data_dir).withColumn("day", F.to_date("requested_at"))
     agg = d.groupBy("day", "user_name", "object_name").agg(
         F.count_if(F.col("decision") == "DENIED").alias("denied"),
         F.count_if(F.col("decision") == "NO_GRANT").alias("no_grant"),
@@ -272,7 +257,7 @@ def denied_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def object_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per object: allowed, denied and no-grant request counts and distinct users."""
-    d = _decided_requests(spark, data_dir)
+    d = decided_requests(spark, data_dir)
     return d.groupBy("object_name").agg(
         F.count_if(F.col("decision") == "ALLOW").alias("allowed"),
         F.count_if(F.col("decision") == "DENIED").alias("denied"),
@@ -282,7 +267,7 @@ def object_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct users with an allowed SELECT per object."""
-    d = _decided_requests(spark, data_dir).where(
+    d = decided_requests(spark, data_dir).where(
         (F.col("decision") == "ALLOW") & (F.col("action") == "SELECT"))
     return d.groupBy("object_name").agg(
         F.approx_count_distinct("user_name", 0.01).cast("double").alias("readers_estimate"))
@@ -294,9 +279,7 @@ def unused_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     users = table(spark, data_dir, "logins").select("login", "user_name")
     req = distinct_requests(table(spark, data_dir, "access_log")).join(users, "login")
     oc = table(spark, data_dir, "object_columns")
-    items = A.request_items(req, oc, spark.createDataFrame(
-        [], "object_name string, column_name string, req_object string, req_column string"))
-    used = (items.where(F.col("known"))
+    used = (A.request_items(req, oc).where(F.col("known"))
             .join(req.select("request_id", "user_name", "action"), "request_id")
             .select("user_name", "action", "object_name", "column_name").distinct())
     privs = (ent["privileges"].withColumnRenamed("principal", "user_name")
@@ -393,14 +376,12 @@ def write_employees_as(spark: SparkSession, data_dir: str) -> DataFrame:
     logins = table(spark, data_dir, "logins").select(F.col("login").alias("changed_by"), "user_name")
     ins = ups.join(logins, "changed_by", "left")
     req = ins.select(F.col("update_id").alias("request_id"), "user_name",
-                     F.lit("INSERT").alias("action"), F.col("changed_at").alias("t"),
+                     F.lit("INSERT").alias("action"), F.col("changed_at").alias("requested_at"),
                      F.lit("employees").alias("object_name"),
                      F.lit(None).cast("array<string>").alias("columns"))
     reach = materialize(A.reach_intervals(A.edge_intervals(me)))
-    entries = materialize(A.entry_intervals(pe))
-    checks = materialize(L.ownership_checks(oc))
-    items = A.request_items(req, oc, checks)
-    dec = A.decide(req, items, materialize(A.user_entries(req, reach, entries)))
+    held = materialize(A.user_entries(req, reach, A.entry_intervals(pe)))
+    dec = A.decide(A.with_items(req, oc, materialize(L.ownership_checks(oc))), held)
     outcome = (ins.join(dec.select(F.col("request_id").alias("update_id"), "decision"), "update_id")
                .select("update_id", "emp_id", F.col("user_name").alias("author"),
                        F.when(F.col("decision") == "ALLOW", "ACCEPTED").otherwise("REFUSED")
