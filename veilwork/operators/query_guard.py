@@ -38,22 +38,35 @@ def _cohort_name(member: str) -> F.Column:
     return F.struct(*[F.bit_xor(F.xxhash64(member, F.lit(i))).alias(f"h{i}") for i in (0, 1)])
 
 
-def conflicts(cohorts: DataFrame, queries: DataFrame) -> DataFrame:
+def with_probes(cohorts: DataFrame) -> DataFrame:
+    """``cohorts`` with ``probe``: true for the two rarest members of each query (a window over one cohort's members)."""
+    freq = cohorts.groupBy("emp_id").agg(F.count(F.lit(1)).alias("f"))
+    w = Window.partitionBy("query_id").orderBy("f", "emp_id")
+    return cohorts.join(freq, "emp_id").select(*cohorts.columns, (F.row_number().over(w) <= 2).alias("probe"))
+
+
+def conflicts(cohorts: DataFrame, queries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """(query_id, prior_id, prior_ord) for size-valid pairs that nearly repeat each other.
 
     ``cohorts``: distinct (query_id, emp_id).  ``queries``: query_id, n, ord.
+    ``earlier`` holds other cohorts to compare them with, but not among each
+    other: (query_id, emp_id, n, ord, probe), see ``with_probes``.
     Only the later query of a pair gets a row, naming the earlier one.
     """
-    freq = cohorts.groupBy("emp_id").agg(F.count(F.lit(1)).alias("f"))
-    ranked = cohorts.join(freq, "emp_id")
-    w = Window.partitionBy("query_id").orderBy("f", "emp_id")
-    # Two rarest members per cohort (a window over one cohort's members only).
-    probes = (ranked.withColumn("r", F.row_number().over(w)).where(F.col("r") <= 2)
-              .select(F.col("query_id").alias("small_id"), "emp_id"))
-    index = cohorts.select(F.col("query_id").alias("big_id"), "emp_id")
+    members = materialize(with_probes(cohorts)).select("query_id", "emp_id", "probe")
     sizes = queries.select("query_id", "n", "ord")
-    cand = (probes.join(index, "emp_id").where(F.col("small_id") != F.col("big_id"))
-            .select("small_id", "big_id").distinct()
+    cohorts = members.select("query_id", "emp_id")
+
+    def meetings(small: DataFrame, big: DataFrame) -> DataFrame:
+        return (small.where("probe").select(F.col("query_id").alias("small_id"), "emp_id")
+                .join(big.select(F.col("query_id").alias("big_id"), "emp_id"), "emp_id").select("small_id", "big_id"))
+
+    met = meetings(members, members)
+    if earlier is not None:
+        met = met.unionByName(meetings(members, earlier)).unionByName(meetings(earlier, members))
+        sizes = sizes.unionByName(earlier.where("probe").select("query_id", "n", "ord").distinct())
+        cohorts = cohorts.unionByName(earlier.select("query_id", "emp_id"))
+    cand = (met.where(F.col("small_id") != F.col("big_id")).distinct()
             .join(sizes.select(F.col("query_id").alias("small_id"), F.col("n").alias("n_s")), "small_id")
             .join(sizes.select(F.col("query_id").alias("big_id"), F.col("n").alias("n_b")), "big_id")
             .where(F.col("n_s") <= F.col("n_b")))
@@ -121,8 +134,8 @@ def restrict_queries(aggregate_queries: DataFrame, people: DataFrame, k: int = 3
     """(query_id, cohort_size, decision, blocking_query_id) for every query.
 
     ``people`` are the current population (its ``key`` column); cohorts are the
-    distinct listed ids present in it.  ``accepted_before`` optionally holds
-    (query_id, member ids) of earlier accepted queries to check against.
+    distinct listed ids present in it.  ``accepted_before`` optionally holds the
+    cohorts of earlier accepted queries to check against, see ``conflicts``.
     """
     n_pop = population if population is not None else people.count()
     q = aggregate_queries.select("query_id", "member_ids", "submitted_at").withColumn("ord", _order())
@@ -138,15 +151,11 @@ def restrict_queries(aggregate_queries: DataFrame, people: DataFrame, k: int = 3
     firsts = materialize(valid.groupBy("cohort").agg(F.min("ord").alias("ord"), F.first("n").alias("n"))
                          .select("cohort", F.col("ord.q").alias("query_id"), "ord", "n"))
     ok = firsts.select("query_id", "ord", "n")
+    conf = materialize(conflicts(cohorts.join(ok.select("query_id"), "query_id", "left_semi"), ok, accepted_before))
     prior = None
-    all_cohorts = cohorts.join(ok.select("query_id"), "query_id", "left_semi")
-    all_sizes = ok
     if accepted_before is not None:
-        prior = accepted_before.select("query_id").withColumn("decision", F.lit("ACCEPT"))
-        all_cohorts = all_cohorts.unionByName(accepted_before.select("query_id", "emp_id"))
-        all_sizes = all_sizes.unionByName(accepted_before.groupBy("query_id").agg(
-            F.count(F.lit(1)).alias("n"), F.first("ord").alias("ord")).select("query_id", "ord", "n"))
-    conf = materialize(conflicts(materialize(all_cohorts), all_sizes))
+        prior = (conf.select(F.col("prior_id").alias("query_id")).distinct().join(ok, "query_id", "left_anti")
+                 .select("query_id", F.lit("ACCEPT").alias("decision")))
     dec = (firsts.join(resolve(ok, conf, prior), "query_id")
            .select("cohort", F.col("query_id").alias("first_id"), "decision", "blocking_query_id"))
     repeats = F.col("query_id") != F.col("first_id")
