@@ -12,7 +12,7 @@ step, where allowed entries are matched to catalog columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilwork.plans.fixpoint import iterate, materialize
@@ -189,34 +189,48 @@ def entitlements(member_events: DataFrame, perm_events: DataFrame, object_column
             "privileges": privs}
 
 
+def _checksums(column: str) -> list[Column]:
+    """Two 64-bit checksums of a group's distinct values, which add up before a shuffle."""
+    return [F.bit_xor(F.xxhash64(column, F.lit(i))) for i in (0, 1)]
+
+
+def _role_name(of: str) -> Column:
+    return F.concat(F.lit("mined_"), *[F.lower(F.lpad(F.hex(F.col(of)[i]), 16, "0")) for i in (0, 1)])
+
+
 def mine_roles(entries: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Candidate roles that reproduce users' direct grants exactly, and who gets which.
 
-    Grants held by exactly the same users form one role, so there are never more
-    roles than distinct grants, and users who differ in a few grants still share
-    the roles for the others.  Returns the roles, one row per (candidate_role,
-    action, object_name, column_name) with ``members``, the number of users who
-    get the role, and the assignments (user_name, candidate_role).
+    Either the grants held by exactly the same users form a role, or all the
+    grants of users who hold exactly the same.  The way that gives fewer roles is
+    taken, the first if both give as many.  So there are never more roles than
+    distinct grants, nor than distinct sets of grants.  Returns the roles, one row
+    per (candidate_role, action, object_name, column_name) with ``members``, the
+    number of users who get the role, and the assignments (user_name, candidate_role).
 
-    The users of a grant are compared by two 64-bit checksums that add up before
-    the shuffle, so a grant held by every user gathers nothing.  A role is named
-    by these checksums, which makes names stable across runs.
+    Users and sets of grants are compared by checksums, so a grant held by every
+    user gathers nothing.  A role is named by them, which makes names stable
+    across runs.
     """
     grant = ["action", "object_name", "column_name"]
     u = users.select(F.col("user_name").alias("grantee")).distinct()
-    direct = (entries.where(F.col("state") == "GRANT").join(u, "grantee", "left_semi")
-              .select("grantee", *grant).distinct())
-    checksums = [F.bit_xor(F.xxhash64("grantee", F.lit(i))) for i in (0, 1)]
-    roles = (direct.groupBy(*grant)
-             .agg(F.count(F.lit(1)).alias("members"), F.array(*checksums).alias("held_by"))
-             .select(F.concat(F.lit("mined_"), *[F.lower(F.lpad(F.hex(F.col("held_by")[i]), 16, "0"))
-                                                 for i in (0, 1)]).alias("candidate_role"),
-                     *grant, "members"))
-    # Every user of one of a role's grants holds all of them, so one grant finds the role's users.
-    one = roles.groupBy("candidate_role").agg(F.min(F.struct(*grant)).alias("g"))
-    one = one.select("candidate_role", *[F.col(f"g.{c}").alias(f"_{c}") for c in grant])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in grant]
-    return roles, direct.join(one, same).select(F.col("grantee").alias("user_name"), "candidate_role")
+    direct = materialize(entries.where(F.col("state") == "GRANT").join(u, "grantee", "left_semi")
+                         .select("grantee", F.struct(*grant).alias("grant")).distinct())
+    by_users = materialize(direct.groupBy("grant").agg(F.count(F.lit(1)).alias("members"), F.array(*_checksums("grantee")).alias("like"))
+                           .select(_role_name("like").alias("candidate_role"), "grant", "members"))
+    by_sets = materialize(direct.groupBy("grantee").agg(F.array(*_checksums("grant")).alias("like"))
+                          .select("grantee", _role_name("like").alias("candidate_role")))
+    count = lambda roles: roles.select("candidate_role").distinct().count()
+    if count(by_users) <= count(by_sets):
+        # Every user of one of a role's grants holds all of them, so one grant finds the role's users.
+        one = by_users.groupBy("candidate_role").agg(F.min("grant").alias("grant"))
+        roles, given = by_users, direct.join(one, "grant")
+    else:
+        # Every user of a role holds the same grants, so one user finds them.
+        one = by_sets.groupBy("candidate_role").agg(F.min("grantee").alias("grantee"), F.count(F.lit(1)).alias("members"))
+        roles, given = direct.join(one, "grantee"), by_sets
+    return (roles.select("candidate_role", "grant.*", "members"),
+            given.select(F.col("grantee").alias("user_name"), "candidate_role"))
 
 
 def incompatible_roles(closure: DataFrame, users: DataFrame, conflicts: DataFrame) -> DataFrame:
