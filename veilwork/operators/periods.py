@@ -1,9 +1,8 @@
 """When users hold their rights, and what that says about reads and changes.
 
 The intervals of all entries a user holds (own ones and those of reached
-roles) are added up per right: each start and end is a step of one, equal
-times are summed before the shuffle, and a running sum tells when some entry
-grants the right and none denies it. Questions about a moment then become one
+roles) are added up per right: each start and end is a step of one, and a running sum
+tells when some entry grants the right and none denies it. Questions about a moment then become one
 join with these periods instead of a policy evaluation per moment.
 """
 
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 from veilwork.operators.policy import catalog_columns
 
 RIGHT = ["user_name", "action", "object_name", "column_name"]
+#: Entries, counted per column, that one task adds up. This bounds its memory.
+PART = 200_000
 
 
 def privilege_periods(held: DataFrame, object_columns: DataFrame) -> DataFrame:
@@ -24,13 +25,18 @@ def privilege_periods(held: DataFrame, object_columns: DataFrame) -> DataFrame:
     the right is still held after all events. Periods of one right neither
     overlap nor touch. Rights exist on catalog columns only.
     """
-    cat = catalog_columns(object_columns)
-    entry = ["user_name", "action", "object_name", "column_name", "state", "vf", "vt"]
-    whole = held.where(F.col("column_name").isNull()).drop("column_name").join(cat, "object_name").select(*entry)
-    single = held.join(cat, ["object_name", "column_name"], "left_semi").select(*entry)
+    catalog = (catalog_columns(object_columns).groupBy("object_name")
+               .agg(F.collect_list(F.struct("column_name")).alias("catalog"), F.count("*").alias("width")))
+    held = held.join(F.broadcast(catalog), "object_name")
+    rows = held.agg(F.sum(F.when(F.col("column_name").isNull(), F.col("width")).otherwise(1))).first()[0] or 0
+    # Dealt before they are spread over columns: the parts stay small however many users share a role, and what
+    # follows finds each right in one of them.
+    dealt = held.repartition(1 + rows // PART, "user_name", "object_name")
+    named = F.filter("catalog", lambda c: F.col("column_name").isNull() | (c["column_name"] == F.col("column_name")))
     step = lambda at, by: F.struct(F.col(at).alias("at"), F.lit(by).alias("by"))
-    steps = (whole.unionByName(single)
-             .select(*RIGHT, "state", F.explode(F.array(step("vf", 1), step("vt", -1))).alias("s"))
+    steps = (dealt.select("user_name", "action", "object_name", "state", "vf", "vt", F.explode(named).alias("c"))
+             .select("user_name", "action", "object_name", F.col("c.column_name").alias("column_name"), "state",
+                     F.explode(F.array(step("vf", 1), step("vt", -1))).alias("s"))
              .where(F.col("s.at").isNotNull())
              .groupBy(*RIGHT, F.col("s.at").alias("valid_from"))
              .agg(*[F.sum(F.when(F.col("state") == s, F.col("s.by")).otherwise(0)).alias(s) for s in ("GRANT", "DENY")]))
