@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from veilwork.operators import periods
+from veilwork.operators import disclosure, periods
 
 
 def test_rights_of_a_shared_role_are_dealt_to_many_tasks(spark, monkeypatch):
@@ -14,3 +14,11 @@ def test_rights_of_a_shared_role_are_dealt_to_many_tasks(spark, monkeypatch):
     found = periods.privilege_periods(held, catalog)
     tasks = found.groupBy(F.spark_partition_id()).count().collect()
     assert sum(n for _, n in tasks) == 200 and max(n for _, n in tasks) < 60
+
+
+def test_cohorts_are_shuffled_few_times(spark):
+    members = spark.createDataFrame([(1, 1, 5), (1, 2, 7), (1, 3, 9), (2, 1, 5), (2, 3, 9), (3, 4, 1)],
+                                    "query_id long, emp_id long, salary int").withColumn("salary", F.col("salary").cast("decimal(12,2)"))
+    found = disclosure.differencing_audit(members)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 4
+    assert [tuple(r)[:4] for r in found.collect()] == [(1, 2, 2, 3)]
