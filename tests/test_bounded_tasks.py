@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from veilwork.operators import disclosure, periods
+from veilwork.operators import disclosure, linkage, periods
 
 
 def test_rights_of_a_shared_role_are_dealt_to_many_tasks(spark, monkeypatch):
@@ -16,6 +16,15 @@ def test_rights_of_a_shared_role_are_dealt_to_many_tasks(spark, monkeypatch):
     assert sum(n for _, n in tasks) == 200 and max(n for _, n in tasks) < 60
 
 
+def test_a_larger_pseudonym_map_is_checked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "PART", 10, raising=False)
+    ids = spark.range(95).select(F.col("id").alias("emp_id"), F.concat(F.lit("a"), "id").alias("a"), F.lit("b").alias("b"))
+    found = linkage.id_map_problems(ids, ids.select("emp_id"), "emp_id", ["a", "b"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ", 10), REPARTITION_BY_NUM" in plan
+    assert dict(found.groupBy("problem").count().collect()) == {"reused_id": 95, "malformed_id": 190}
+
+
 def test_cohorts_are_shuffled_few_times(spark):
     members = spark.createDataFrame([(1, 1, 5), (1, 2, 7), (1, 3, 9), (2, 1, 5), (2, 3, 9), (3, 4, 1)],
                                     "query_id long, emp_id long, salary int").withColumn("salary", F.col("salary").cast("decimal(12,2)"))
