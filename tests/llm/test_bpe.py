@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from veilwork.llm import bpe
+from tests.conftest import data_root
+from veilwork.llm import bpe, queries
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -47,3 +48,8 @@ def test_empty_table(spark):
 def test_other_vocabularies_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_a_task_never_encodes_and_decodes_at_once(spark):
+    found = queries.encode_documents(spark, os.path.join(data_root(), "sf0.001"), FILE)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
