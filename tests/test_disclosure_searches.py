@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import data_root
 from tests.test_employees import changes, current, replay, rows_of, valid
 from veilwork.operators.cascade import disclosure_cascade
+from veilwork.operators import dependencies
 from veilwork.operators.dependencies import discover_dependencies
 from veilwork.operators.disclosure import generalize_by_medians
 from veilwork.plans import access, pseudonyms, releases, reviews
@@ -102,6 +103,17 @@ def test_discovery_finds_exactly_the_minimal_dependencies(spark, rows):
     assert len(found) == len(set(found)) and set(found) == minimal_dependencies(rows, names)
 
 
+def test_only_likely_dependencies_are_tried_on_all_rows(spark, monkeypatch):
+    tried, differing = [], dependencies._differing
+    monkeypatch.setattr(dependencies, "_differing", lambda coded, sets, values, slices=1: (
+        tried.extend(sets if slices == 1 else []), differing(coded, sets, values, slices))[1])
+    rows = [(i, i // 2, i % 7, i % 11, i // 2 if i != 777 else -1) for i in range(3000)]  # one row breaks c -> e
+    table = spark.createDataFrame(rows, "a int, c int, d int, b int, e int")
+    found = set(map(tuple, discover_dependencies(table, ["a", "b", "c", "d", "e"]).collect()))
+    assert found == minimal_dependencies(rows, ["a", "c", "d", "b", "e"]) and ("c", "e") not in found
+    assert not {frozenset("b"), frozenset("d"), frozenset("bd")} & set(tried)
+
+
 def test_discovery_in_employees(spark, d):
     titles, bonuses = defaultdict(list), defaultdict(list)
     for t in rows_of(d, "titles"):
