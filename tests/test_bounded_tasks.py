@@ -1,8 +1,22 @@
 """Tasks stay small and shuffles narrow, however many users share a role or employees a map."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from veilwork.operators import disclosure, linkage, periods
+from veilwork.operators import authorize, disclosure, linkage, periods
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Tables count as too large to be sent to every task unless a query says so."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_rights_of_a_shared_role_are_dealt_to_many_tasks(spark, monkeypatch):
@@ -31,3 +45,17 @@ def test_cohorts_are_shuffled_few_times(spark):
     found = disclosure.differencing_audit(members)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 4
     assert [tuple(r)[:4] for r in found.collect()] == [(1, 2, 2, 3)]
+
+
+def test_requests_are_judged_before_they_are_gathered(spark, large_tables):
+    catalog = spark.createDataFrame([("t", "a"), ("t", "b")], "object_name string, column_name string")
+    asked = spark.createDataFrame([(i, "u", "SELECT", "t", c, 5) for i, c in enumerate((None, ["A"], ["b"], ["c"]))],
+                                  "request_id long, user_name string, action string, object_name string, columns array<string>, requested_at int")
+    held = spark.createDataFrame([("u", "SELECT", "t", None, "GRANT", 1, None), ("u", "SELECT", "t", "b", "DENY", 5, 6),
+                                  ("u", "SELECT", "t", "a", "DENY", 1, 5)],
+                                 "user_name string, action string, object_name string, column_name string, state string, vf int, vt int")
+    items = authorize.with_items(asked, catalog)
+    assert "SortMergeJoin" not in plan(items)  # a popular object does not gather its requests in one task
+    found = authorize.decide(items, held)
+    assert "collect_set" not in plan(found).split("SortMergeJoin")[0]
+    assert {r["request_id"]: r["decision"] for r in found.collect()} == {0: "DENIED", 1: "ALLOW", 2: "DENIED", 3: "NO_GRANT"}
