@@ -59,3 +59,15 @@ def test_requests_are_judged_before_they_are_gathered(spark, large_tables):
     found = authorize.decide(items, held)
     assert "collect_set" not in plan(found).split("SortMergeJoin")[0]
     assert {r["request_id"]: r["decision"] for r in found.collect()} == {0: "DENIED", 1: "ALLOW", 2: "DENIED", 3: "NO_GRANT"}
+
+
+def test_a_popular_view_does_not_gather_its_reads(spark, large_tables):
+    reads = spark.createDataFrame([(i, "u", 5, "v", "x") for i in range(3)],
+                                  "request_id long, user_name string, requested_at int, view_name string, view_column string")
+    lineage = spark.createDataFrame([("v", "x", "t", "a", "TABLE")],
+                                    "view_name string, view_column string, base_object string, base_column string, base_kind string")
+    held = spark.createDataFrame([("u", "SELECT", "t", "a", 6, None)],
+                                 "user_name string, action string, object_name string, column_name string, valid_from int, valid_to int")
+    found = periods.bypassing_reads(reads, lineage, held)
+    assert plan(found).count("SortMergeJoin") == 1  # only the one with the periods of rights
+    assert found.count() == 3

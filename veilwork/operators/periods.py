@@ -61,11 +61,12 @@ def bypassing_reads(reads: DataFrame, lineage: DataFrame, periods: DataFrame) ->
 
     ``reads`` has one row per view column read: request_id, user_name,
     requested_at, view_name, view_column. ``lineage`` comes from
-    ``lineage.view_lineage_closure``.
+    ``lineage.view_lineage_closure`` and is sent to every task: it grows with the
+    schema, and a popular view would otherwise gather its reads in one task.
     """
     base = lineage.where(F.col("base_kind") == "TABLE").select(
         "view_name", "view_column", F.col("base_object").alias("object_name"), F.col("base_column").alias("column_name"))
-    seen = (reads.join(base, ["view_name", "view_column"])
+    seen = (reads.join(F.broadcast(base), ["view_name", "view_column"])
             .select("request_id", "user_name", "view_name", "requested_at", F.lit("SELECT").alias("action"), "object_name",
                     "column_name").distinct())
     return (seen.join(periods, _holds(seen, periods, "requested_at"), "left_anti")
