@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from veilwork.operators import authorize, disclosure, linkage, periods
+from veilwork.plans import access
 
 
 @pytest.fixture
@@ -71,3 +72,11 @@ def test_a_popular_view_does_not_gather_its_reads(spark, large_tables):
     found = periods.bypassing_reads(reads, lineage, held)
     assert plan(found).count("SortMergeJoin") == 1  # only the one with the periods of rights
     assert found.count() == 3
+
+
+def test_attributes_are_found_within_the_requests(spark, large_tables):
+    catalog = spark.createDataFrame([("t", "A"), ("t", None)], "object_name string, column_name string")
+    asked = spark.createDataFrame([(1, "t", None), (2, "t", ["B"]), (3, "x", None)], "request_id long, object_name string, columns array<string>")
+    found = access.with_attributes(asked, catalog)
+    assert "SortMergeJoin" not in plan(found)
+    assert {r["request_id"]: r["attrs"] for r in found.collect()} == {1: ["a"], 2: ["b"], 3: []}
