@@ -57,3 +57,22 @@ def test_a_cohort_submitted_many_times_gives_no_pairs(spark, monkeypatch):
            for r in query_guard.restrict_queries(asked, people).collect()}
     assert got == {0: ("ACCEPT", None), **{i: ("REFUSE_OVERLAP", 0) for i in range(1, 3000)}}
     assert seen[0].count() == 1
+
+
+def test_only_cohorts_that_nearly_repeat_each_other_are_counted_member_by_member(spark, monkeypatch):
+    # Each of sixty groups shares one member with the next; a large cohort holds half of each group.
+    people = spark.range(700).withColumnRenamed("id", "emp_id")
+    groups = [list(range(i * 9, i * 9 + 10)) for i in range(60)]
+    near = [[*groups[5][:9], 699], groups[7][:9]]
+    half = [m for m in range(541) if m % 2]
+    asked = spark.createDataFrame(list(enumerate([*groups, half, *near])), "query_id long, member_ids array<long>").selectExpr(
+        "*", "timestamp_ntz'2026-01-01 00:00:00' as submitted_at")
+    counted = []
+    keep = query_guard.materialize
+    monkeypatch.setattr(query_guard, "materialize", lambda df: counted.append(keep(df)) or counted[-1])
+    got = {r["query_id"]: (r["decision"], r["blocking_query_id"])
+           for r in query_guard.restrict_queries(asked, people).collect()}
+    assert got == {**{i: ("ACCEPT", None) for i in range(61)}, 61: ("REFUSE_OVERLAP", 5), 62: ("REFUSE_OVERLAP", 7)}
+    pairs = next(df for df in counted if "big_id" in df.columns)
+    assert {frozenset((r["small_id"], r["big_id"])) for r in pairs.collect()} >= {frozenset((61, 5)), frozenset((62, 7))}
+    assert pairs.count() < 30

@@ -11,10 +11,13 @@ Scale design:
   accepted, it blocks the later ones; if an accepted query blocks it, that query
   blocks them too.  So a cohort submitted every day gives no pairs with itself.
 * Candidate pairs come from an inverted index: if the smaller cohort S misses
-  at most one member of the larger L, then of S's two rarest members at least
-  one is in L.  Each cohort probes the index with two members only, rarest
-  first, so a popular member does not produce all pairs of its queries.
+  at most one member of the larger L, then at most one of any p members of S is
+  not in L.  Each cohort probes the index with its rarest members only, so a
+  popular member does not produce all pairs of its queries.  Large cohorts use
+  more probes, as large cohorts that merely overlap would often pass with few.
 * Overlaps of candidates are then counted exactly.
+* Members are matched with the current population once; everything else
+  works on the result.
 * The order dependence is resolved in rounds: a query is decided once every
   conflicting query before its first accepted conflict is decided.  The
   earliest undecided query is always decidable, so every round makes progress,
@@ -23,11 +26,15 @@ Scale design:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilwork.plans.fixpoint import materialize
 
+#: One member in PROBE_SHARE looks a cohort up among the others, within these bounds.
+PROBE_SHARE, MIN_PROBES, MAX_PROBES = 10, 3, 24
+
 
 def _order() -> F.Column:
     return F.struct(F.col("submitted_at").alias("t"), F.col("query_id").alias("q"))
@@ -38,24 +45,31 @@ def _cohort_name(member: str) -> F.Column:
     return F.struct(*[F.bit_xor(F.xxhash64(member, F.lit(i))).alias(f"h{i}") for i in (0, 1)])
 
 
-def with_probes(cohorts: DataFrame) -> DataFrame:
-    """``cohorts`` with ``probe``: true for the two rarest members of each query (a window over one cohort's members)."""
-    freq = cohorts.groupBy("emp_id").agg(F.count(F.lit(1)).alias("f"))
-    w = Window.partitionBy("query_id").orderBy("f", "emp_id")
-    return cohorts.join(freq, "emp_id").select(*cohorts.columns, (F.row_number().over(w) <= 2).alias("probe"))
+def cohort_members(aggregate_queries: DataFrame, people: DataFrame, key: str = "emp_id") -> DataFrame:
+    """(query_id, emp_id, f): each query's distinct members in ``people``, and in how many queries each is listed."""
+    listed = (aggregate_queries.select("query_id", F.explode(F.array_distinct("member_ids")).alias("emp_id"))
+              .where(F.col("emp_id").isNotNull()))
+    return (listed.join(people.select(F.col(key).alias("emp_id")), "emp_id", "left_semi")
+            .select("query_id", "emp_id", F.count(F.lit(1)).over(Window.partitionBy("emp_id")).alias("f")))
+
 
+def with_probes(members: DataFrame, queries: DataFrame) -> DataFrame:
+    """(query_id, emp_id, probe) for the members of ``queries``; ``probe`` marks the rarest of each query."""
+    probes = F.least(F.greatest(F.col("n") / PROBE_SHARE, F.lit(MIN_PROBES)), F.lit(MAX_PROBES))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("f", "emp_id"))
+    return members.join(queries.select("query_id", "n"), "query_id").select("query_id", "emp_id", (rank <= probes).alias("probe"))
 
-def conflicts(cohorts: DataFrame, queries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+
+def conflicts(members: DataFrame, queries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """(query_id, prior_id, prior_ord) for size-valid pairs that nearly repeat each other.
 
-    ``cohorts``: distinct (query_id, emp_id).  ``queries``: query_id, n, ord.
+    ``members``: see ``with_probes``.  ``queries``: query_id, n, ord.
     ``earlier`` holds other cohorts to compare them with, but not among each
-    other: (query_id, emp_id, n, ord, probe), see ``with_probes``.
+    other: (query_id, emp_id, n, ord, probe).
     Only the later query of a pair gets a row, naming the earlier one.
     """
-    members = materialize(with_probes(cohorts)).select("query_id", "emp_id", "probe")
     sizes = queries.select("query_id", "n", "ord")
-    cohorts = members.select("query_id", "emp_id")
+    cohorts = members.select("query_id", "emp_id", "probe")
 
     def meetings(small: DataFrame, big: DataFrame) -> DataFrame:
         return (small.where("probe").select(F.col("query_id").alias("small_id"), "emp_id")
@@ -65,25 +79,26 @@ def conflicts(cohorts: DataFrame, queries: DataFrame, earlier: DataFrame | None
     if earlier is not None:
         met = met.unionByName(meetings(members, earlier)).unionByName(meetings(earlier, members))
         sizes = sizes.unionByName(earlier.where("probe").select("query_id", "n", "ord").distinct())
-        cohorts = cohorts.unionByName(earlier.select("query_id", "emp_id"))
-    cand = (met.where(F.col("small_id") != F.col("big_id")).distinct()
-            .join(sizes.select(F.col("query_id").alias("small_id"), F.col("n").alias("n_s")), "small_id")
-            .join(sizes.select(F.col("query_id").alias("big_id"), F.col("n").alias("n_b")), "big_id")
-            .where(F.col("n_s") <= F.col("n_b")))
+        cohorts = cohorts.unionByName(earlier.select("query_id", "emp_id", "probe"))
+    probes = cohorts.where("probe").groupBy(F.col("query_id").alias("small_id")).agg(F.count(F.lit(1)).alias("probes"))
+    cand = materialize(
+        met.where(F.col("small_id") != F.col("big_id")).groupBy("small_id", "big_id").agg(F.count(F.lit(1)).alias("hits"))
+        .join(probes, "small_id").where(F.col("hits") >= F.col("probes") - 1)
+        .join(sizes.select(F.col("query_id").alias("small_id"), F.col("n").alias("n_s")), "small_id")
+        .join(sizes.select(F.col("query_id").alias("big_id"), F.col("n").alias("n_b")), "big_id")
+        .where(F.col("n_s") <= F.col("n_b")).select("small_id", "big_id", "n_s"))
     sm = cohorts.select(F.col("query_id").alias("small_id"), "emp_id")
     bg = cohorts.select(F.col("query_id").alias("big_id"), "emp_id")
     shared = (cand.select("small_id", "big_id").join(sm, "small_id").join(bg, ["big_id", "emp_id"])
               .groupBy("small_id", "big_id").agg(F.count(F.lit(1)).alias("shared")))
-    close = (cand.join(shared, ["small_id", "big_id"])
-             .where(F.col("shared") >= F.col("n_s") - 1)
-             .select(F.col("small_id").alias("a"), F.col("big_id").alias("b")))
-    pairs = close.unionByName(close.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    o = sizes.select("query_id", "ord")
-    return (pairs.join(o.withColumnRenamed("query_id", "a").withColumnRenamed("ord", "a_ord"), "a")
-            .join(o.withColumnRenamed("query_id", "b").withColumnRenamed("ord", "b_ord"), "b")
-            .where(F.col("b_ord") < F.col("a_ord"))
-            .select(F.col("a").alias("query_id"), F.col("b").alias("prior_id"),
-                    F.col("b_ord").alias("prior_ord")))
+    sides = [sizes.select(F.col("query_id").alias(side), F.struct("ord", "query_id").alias(name))
+             for side, name in (("small_id", "a"), ("big_id", "b"))]
+    # Cohorts of one size find each other twice, hence the distinct.
+    return (cand.join(shared, ["small_id", "big_id"]).where(F.col("shared") >= F.col("n_s") - 1)
+            .join(sides[0], "small_id").join(sides[1], "big_id").where(F.col("a.ord") != F.col("b.ord"))
+            .select(F.greatest("a", "b").alias("later"), F.least("a", "b").alias("prior"))
+            .select(F.col("later.query_id").alias("query_id"), F.col("prior.query_id").alias("prior_id"),
+                    F.col("prior.ord").alias("prior_ord")).distinct())
 
 
 def resolve(queries: DataFrame, conf: DataFrame, decided: DataFrame | None = None) -> DataFrame:
@@ -137,11 +152,22 @@ def restrict_queries(aggregate_queries: DataFrame, people: DataFrame, k: int = 3
     distinct listed ids present in it.  ``accepted_before`` optionally holds the
     cohorts of earlier accepted queries to check against, see ``conflicts``.
     """
+    decisions, compared = decisions_and_cohorts(aggregate_queries, people, k, key, accepted_before, population)
+    compared.unpersist()
+    return decisions
+
+
+def decisions_and_cohorts(aggregate_queries: DataFrame, people: DataFrame, k: int = 3,
+                          key: str = "emp_id", accepted_before: DataFrame | None = None,
+                          population: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The result of ``restrict_queries``, and the cohorts that were compared (see ``with_probes``).
+
+    All accepted cohorts are among the latter.  They are cached; the caller unpersists them.
+    """
     n_pop = population if population is not None else people.count()
-    q = aggregate_queries.select("query_id", "member_ids", "submitted_at").withColumn("ord", _order())
-    members = (q.select("query_id", F.explode("member_ids").alias(key)).where(F.col(key).isNotNull())
-               .distinct().join(people.select(key).distinct(), key, "left_semi"))
-    cohorts = members.withColumnRenamed(key, "emp_id")
+    q = aggregate_queries.select("query_id", _order().alias("ord"))
+    merged = aggregate_queries.groupBy("query_id").agg(F.flatten(F.collect_list("member_ids")).alias("member_ids"))
+    cohorts = cohort_members(merged, people, key).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = (q.select("query_id", "ord")
              .join(cohorts.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), _cohort_name("emp_id").alias("cohort")),
                    "query_id", "left")
@@ -151,7 +177,9 @@ def restrict_queries(aggregate_queries: DataFrame, people: DataFrame, k: int = 3
     firsts = materialize(valid.groupBy("cohort").agg(F.min("ord").alias("ord"), F.first("n").alias("n"))
                          .select("cohort", F.col("ord.q").alias("query_id"), "ord", "n"))
     ok = firsts.select("query_id", "ord", "n")
-    conf = materialize(conflicts(cohorts.join(ok.select("query_id"), "query_id", "left_semi"), ok, accepted_before))
+    compared = with_probes(cohorts, ok).persist(StorageLevel.MEMORY_AND_DISK)
+    conf = materialize(conflicts(compared, ok, accepted_before))
+    cohorts.unpersist()
     prior = None
     if accepted_before is not None:
         prior = (conf.select(F.col("prior_id").alias("query_id")).distinct().join(ok, "query_id", "left_anti")
@@ -164,4 +192,4 @@ def restrict_queries(aggregate_queries: DataFrame, people: DataFrame, k: int = 3
                     F.when(repeats, "REFUSE_OVERLAP").otherwise(F.coalesce("decision", F.lit("REFUSE_SIZE")))
                     .alias("decision"),
                     F.when(repeats, F.coalesce("blocking_query_id", "first_id"))
-                    .otherwise(F.col("blocking_query_id")).alias("blocking_query_id")))
+                    .otherwise(F.col("blocking_query_id")).alias("blocking_query_id"))), compared
